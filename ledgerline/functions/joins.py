@@ -1,0 +1,44 @@
+"""Joining a large frame to a lookup frame keyed by one row per key.
+
+The lookup side is broadcast only after counting it against a row limit.
+Beyond the limit both sides are shuffled, with the large side salted: a
+deterministic hash spreads each key's rows over ``salt_buckets`` tasks and
+the lookup side is copied once per bucket, so a key holding a third of all
+rows still splits evenly. The salt is a hash of row values, not a random
+number, so a recomputed task after an executor loss routes rows the same way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+SALT_BUCKETS = 32
+
+
+def lookup_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """``big`` joined to ``lookup`` on ``on``; ``lookup`` has at most one row per key.
+
+    ``how`` is 'inner' or 'left' (rows of ``big`` are kept either way).
+    ``salt_by`` names the ``big`` columns hashed for the salt (default: all).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("lookup_join supports 'inner' and 'left'")
+    on = list(on)
+    if lookup.count() <= broadcast_rows:
+        return big.join(F.broadcast(lookup), on, how)
+    cols = list(salt_by) if salt_by else big.columns
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salt_buckets)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")

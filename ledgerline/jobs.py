@@ -12,10 +12,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import customers, forecast, metrics, products, slicing
+from ledgerline.operators import browse, customers, forecast, intake, metrics, products, slicing
 from ledgerline.operators.slicing import SalesFilter
 from ledgerline.session import configure
-from ledgerline.sources.tables import read_order_lines
+from ledgerline.sources.tables import read_order_lines, read_table
 
 # Clock used by the jobs that need "now": the close of the upload window
 # after the stored history. Pass another ``as_of`` to the operators to move it.
@@ -184,3 +184,49 @@ def category_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def predictive_insights(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.predictive_insights(_default_slice(spark, folder)[1])
+
+
+def _uploads(spark: SparkSession, folder: str):
+    configure(spark)
+    return (
+        read_table(spark, folder, "upload_files"),
+        read_table(spark, folder, "upload_rows"),
+        read_table(spark, folder, "header_aliases"),
+    )
+
+
+def audit_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.audit_upload_files(_uploads(spark, folder)[0])
+
+
+def resolve_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
+    files, _, aliases = _uploads(spark, folder)
+    return intake.resolve_upload_headers(files, aliases)
+
+
+def clean_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.clean_upload_rows(*_uploads(spark, folder))
+
+
+def upload_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.upload_ingest_summary(*_uploads(spark, folder))
+
+
+def browse_page(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.browse_page(_sales(spark, folder))
+
+
+def page_info(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.page_info(_sales(spark, folder))
+
+
+def search_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.search_sales(_sales(spark, folder), read_table(spark, folder, "search_terms"))
+
+
+def filter_options(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.filter_options(_sales(spark, folder))
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.duplicate_line_report(_sales(spark, folder))
