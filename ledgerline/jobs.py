@@ -12,7 +12,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import browse, customers, forecast, intake, metrics, products, slicing
+from ledgerline.operators import (
+    approximate,
+    browse,
+    customers,
+    forecast,
+    intake,
+    metrics,
+    products,
+    slicing,
+)
+from ledgerline.plans import requests as request_plans
 from ledgerline.operators.slicing import SalesFilter
 from ledgerline.session import configure
 from ledgerline.sources.tables import read_order_lines, read_table
@@ -230,3 +240,19 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return browse.duplicate_line_report(_sales(spark, folder))
+
+
+def approx_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_customer_counts(_default_slice(spark, folder)[1])
+
+
+def approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_daily_customers(_default_slice(spark, folder)[1])
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_products(_default_slice(spark, folder)[1])
+
+
+def request_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return request_plans.request_kpis(read_table(spark, folder, "slice_requests"), _sales(spark, folder))
