@@ -22,9 +22,12 @@ from ledgerline.operators import (
     products,
     slicing,
 )
+from ledgerline.plans import reports
 from ledgerline.plans import requests as request_plans
 from ledgerline.operators.slicing import SalesFilter
-from ledgerline.session import configure
+from ledgerline.session import configure, run_dir
+from ledgerline.sources.csv_files import export_sales_csv
+from ledgerline.sources.store import read_snapshot, write_snapshot
 from ledgerline.sources.tables import read_order_lines, read_table
 
 # Clock used by the jobs that need "now": the close of the upload window
@@ -256,3 +259,39 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return request_plans.request_kpis(read_table(spark, folder, "slice_requests"), _sales(spark, folder))
+
+
+def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.as_records(reports.dashboard(_default_slice(spark, folder)[1]))
+
+
+def customer_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    sales, s = _default_slice(spark, folder)
+    return reports.as_records(reports.customer_analysis(s, sales))
+
+
+def product_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.as_records(reports.product_analysis(_default_slice(spark, folder)[1]))
+
+
+def executive_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.executive_report(_default_slice(spark, folder)[1])["figures"]
+
+
+def export_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = _default_slice(spark, folder)[1]
+    return reports.export_report(s, run_dir(spark, "export-report"))
+
+
+def export_slice_csv(spark: SparkSession, folder: str) -> DataFrame:
+    s = _default_slice(spark, folder)[1]
+    return export_sales_csv(s, run_dir(spark, "export-csv"))
+
+
+def snapshot_store(spark: SparkSession, folder: str) -> DataFrame:
+    path = write_snapshot(_sales(spark, folder), run_dir(spark, "snapshots"), DEFAULT_AS_OF)
+    return read_snapshot(spark, path)
+
+
+def learned_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.learned_revenue_forecast(_default_slice(spark, folder)[1])
