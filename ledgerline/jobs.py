@@ -29,6 +29,9 @@ from ledgerline.session import configure, run_dir
 from ledgerline.sources.csv_files import export_sales_csv
 from ledgerline.sources.store import read_snapshot, write_snapshot
 from ledgerline.sources.tables import read_order_lines, read_table
+from ledgerline.schema import SALES_SCHEMA
+from ledgerline.streaming import aggregates as running
+from ledgerline.streaming.sources import read_stream
 
 # Clock used by the jobs that need "now": the close of the upload window
 # after the stored history. Pass another ``as_of`` to the operators to move it.
@@ -295,3 +298,33 @@ def snapshot_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.learned_revenue_forecast(_default_slice(spark, folder)[1])
+
+
+def _running(spark: SparkSession, folder: str, build, purpose: str) -> DataFrame:
+    configure(spark)
+    rows = read_stream(spark, folder, SALES_SCHEMA, name="order_lines")
+    return running.run_figure(build(rows), run_dir(spark, purpose))
+
+
+def streaming_revenue_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return _running(spark, folder, running.revenue_kpis, "stream-kpis")
+
+
+def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _running(spark, folder, running.daily_revenue, "stream-daily")
+
+
+def streaming_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _running(spark, folder, running.hourly_revenue, "stream-hourly")
+
+
+def streaming_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return _running(spark, folder, running.customer_profile, "stream-customers")
+
+
+def streaming_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _running(spark, folder, running.country_revenue, "stream-countries")
+
+
+def streaming_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return _running(spark, folder, running.monthly_growth, "stream-growth")
