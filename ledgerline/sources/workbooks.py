@@ -1,0 +1,176 @@
+"""Reading uploaded spreadsheets (.xlsx): the first sheet of each file as text.
+
+Spark has no spreadsheet source, so files are listed with the ``binaryFile``
+source and decoded on the executors, one file at a time, with the standard
+library's ``zipfile`` and XML parser. Files are the unit of parallelism; a
+file's bytes are bounded by the upload size cap, so no task ever holds more
+than one file. Output is one row per sheet row with every cell as text, the
+same shape as ``upload_rows``: row 0 is the header.
+
+Cells: shared and inline strings as written; numbers as their shortest
+text; booleans as TRUE/FALSE; numbers styled as dates or times as
+``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` (spreadsheet day serials counted
+from 1899-12-30). Empty cells are null.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The decoder runs in Python workers; ship this module's code with the task
+# so the workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DECODED_SCHEMA = "path string, row_no bigint, cells array<string>, error string"
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+# Built-in number formats that show dates or times (ECMA-376 part 1, 18.8.30).
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_EPOCH = datetime(1899, 12, 30)
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _is_date_code(code: str) -> bool:
+    code = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code).lower()
+    return bool(re.search(r"[dmyhs]", code))
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ElementTree.fromstring(z.read("xl/styles.xml"))
+    custom = {
+        int(f.get("numFmtId")): f.get("formatCode", "")
+        for f in root.findall("m:numFmts/m:numFmt", _NS)
+    }
+    styles = set()
+    for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)):
+        fid = int(xf.get("numFmtId", "0"))
+        if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_code(custom[fid])):
+            styles.add(i)
+    return styles
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+
+
+def _first_sheet_path(z: zipfile.ZipFile) -> str:
+    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+    first = book.find("m:sheets/m:sheet", _NS)
+    rid = first.get(f"{{{_NS['r']}}}id")
+    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall("p:Relationship", _NS):
+        if rel.get("Id") == rid:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}")
+    raise ValueError("workbook has no first sheet")
+
+
+def _number_text(v: str, as_date: bool) -> str:
+    x = float(v)
+    if as_date:
+        moment = _EPOCH + timedelta(days=x)
+        moment = moment.replace(microsecond=0) if moment.microsecond < 500_000 else (
+            moment + timedelta(seconds=1)).replace(microsecond=0)
+        return moment.strftime("%Y-%m-%d") if x == int(x) else moment.strftime("%Y-%m-%d %H:%M:%S")
+    return str(int(x)) if x == int(x) and "e" not in v.lower() and abs(x) < 1e15 else repr(x)
+
+
+def decode_first_sheet(content: bytes) -> list[list[str | None]]:
+    """All rows of the first sheet of an .xlsx file, cells as text."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        strings = _shared_strings(z)
+        dates = _date_styles(z)
+        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
+    rows: list[list[str | None]] = []
+    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        cells: dict[int, str | None] = {}
+        for pos, c in enumerate(row.findall("m:c", _NS)):
+            ref = c.get("r")
+            idx = _col_index(ref) if ref else pos
+            kind = c.get("t", "n")
+            v = c.find("m:v", _NS)
+            if kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+            elif v is None or v.text is None:
+                text = None
+            elif kind == "s":
+                text = strings[int(v.text)]
+            elif kind == "b":
+                text = "TRUE" if v.text == "1" else "FALSE"
+            elif kind in ("str", "e", "d"):
+                text = v.text
+            else:
+                text = _number_text(v.text, int(c.get("s", "0")) in dates)
+            cells[idx] = text
+        r = int(row.get("r", len(rows) + 1)) - 1
+        while len(rows) < r:
+            rows.append([])
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                rows = decode_first_sheet(content)
+                yield pd.DataFrame(
+                    {"path": path, "row_no": range(len(rows)), "cells": rows, "error": None}
+                )
+            except Exception as exc:  # a broken upload is reported, not fatal
+                yield pd.DataFrame({"path": [path], "row_no": [-1], "cells": [None], "error": [repr(exc)]})
+
+
+def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Decode the first sheet of every workbook under ``path`` in parallel.
+
+    One row per sheet row (row 0 is the header); unreadable files give one
+    row with ``row_no`` -1 and the error text.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "content")
+    )
+    # One file per Arrow batch keeps each task's memory to a single upload.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
+
+
+def workbook_uploads(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split decoded sheets into (headers: path, header) and (rows: path, row_no, cells)."""
+    ok = decoded.where(F.col("error").isNull())
+    headers = ok.where(F.col("row_no") == 0).select("path", F.col("cells").alias("header"))
+    rows = ok.where(F.col("row_no") > 0).select("path", "row_no", "cells")
+    return headers, rows

@@ -1,0 +1,59 @@
+"""Spreadsheet decoding on a small workbook built in the test (made-up cells)."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+
+from ledgerline.sources.workbooks import decode_first_sheet, read_workbooks, workbook_uploads
+
+M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+P = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def _workbook() -> bytes:
+    sheet = (
+        f'<worksheet xmlns="{M}"><sheetData>'
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
+        '<row r="2"><c r="A2" t="inlineStr"><is><t>007</t></is></c><c r="B2" s="1"><v>45306</v></c>'
+        '<c r="C2"><v>2.5</v></c></row>'
+        '<row r="4"><c r="C4" t="b"><v>1</v></c></row>'
+        "</sheetData></worksheet>"
+    )
+    strings = f'<sst xmlns="{M}"><si><t>Order ID</t></si><si><t>Date</t></si><si><r><t>Qty</t></r></si></sst>'
+    styles = f'<styleSheet xmlns="{M}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
+    book = f'<workbook xmlns="{M}" xmlns:r="{R}"><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>'
+    rels = (
+        f'<Relationships xmlns="{P}"><Relationship Id="rId7" '
+        'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
+        'Target="worksheets/data.xml"/></Relationships>'
+    )
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/worksheets/data.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", strings)
+        z.writestr("xl/styles.xml", styles)
+    return buf.getvalue()
+
+
+def test_decode_first_sheet():
+    rows = decode_first_sheet(_workbook())
+    assert rows[0] == ["Order ID", "Date", "Qty"]
+    assert rows[1] == ["007", "2024-01-15", "2.5"]
+    assert rows[2] == []
+    assert rows[3] == [None, None, "TRUE"]
+
+
+def test_read_workbooks_in_parallel(spark, scratch):
+    for i in range(3):
+        with open(f"{scratch}/book{i}.xlsx", "wb") as f:
+            f.write(_workbook())
+    with open(f"{scratch}/broken.xlsx", "wb") as f:
+        f.write(b"not a zip")
+    decoded = read_workbooks(spark, scratch)
+    assert decoded.where("error IS NOT NULL").count() == 1
+    headers, rows = workbook_uploads(decoded)
+    assert headers.count() == 3 and rows.where("row_no = 1").count() == 3
