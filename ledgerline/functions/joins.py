@@ -1,6 +1,7 @@
 """Joining a large frame to a lookup frame keyed by one row per key.
 
-The lookup side is broadcast only after counting it against a row limit.
+The lookup side is written once to the checkpoint folder, then broadcast
+only after counting it against a row limit.
 Beyond the limit both sides are shuffled, with the large side salted: a
 deterministic hash spreads each key's rows over ``salt_buckets`` tasks and
 the lookup side is copied once per bucket, so a key holding a third of all
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 BROADCAST_ROWS = 1_000_000
 SALT_BUCKETS = 32
 
@@ -36,6 +39,7 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports 'inner' and 'left'")
     on = list(on)
+    lookup = materialize(lookup)
     if lookup.count() <= broadcast_rows:
         return big.join(F.broadcast(lookup), on, how)
     cols = list(salt_by) if salt_by else big.columns

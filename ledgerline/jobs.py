@@ -28,7 +28,7 @@ from ledgerline.operators.slicing import SalesFilter
 from ledgerline.session import configure, run_dir
 from ledgerline.sources.csv_files import export_sales_csv
 from ledgerline.sources.store import read_snapshot, write_snapshot
-from ledgerline.sources.tables import read_order_lines, read_table
+from ledgerline.sources.tables import read_order_lines, read_table, spread
 from ledgerline.schema import SALES_SCHEMA
 from ledgerline.streaming import aggregates as running
 from ledgerline.streaming.sources import read_stream
@@ -40,7 +40,7 @@ DEFAULT_AS_OF = datetime(2025, 1, 31, 0, 0, 0)
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return read_order_lines(spark, folder)
+    return spread(read_order_lines(spark, folder))
 
 
 def _default_slice(spark: SparkSession, folder: str, flt: SalesFilter | None = None):
@@ -206,7 +206,7 @@ def _uploads(spark: SparkSession, folder: str):
     configure(spark)
     return (
         read_table(spark, folder, "upload_files"),
-        read_table(spark, folder, "upload_rows"),
+        spread(read_table(spark, folder, "upload_rows")),
         read_table(spark, folder, "header_aliases"),
     )
 

@@ -7,7 +7,7 @@ Keyed rollups leave out rows whose key is null; totals keep them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_sum, money_text, ratio
@@ -64,6 +64,11 @@ def monthly_revenue(s: DataFrame) -> DataFrame:
     )
 
 
+def day_name(ts: Column) -> Column:
+    """English day name of a timestamp, 'Monday' .. 'Sunday'."""
+    return F.element_at(F.array(*[F.lit(d) for d in _DAY_NAMES]), F.dayofweek(ts))
+
+
 def weekday_revenue(s: DataFrame) -> DataFrame:
     """Revenue per English day name ('Monday' .. 'Sunday')."""
     return (

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import exact_sum
+from ledgerline.functions import exact_sum, ratio
 from ledgerline.operators import customers, forecast, metrics, products
 from ledgerline.operators.ranking import first_k
 from ledgerline.schema import SALES_COLUMNS
+from ledgerline.session import materialize
 from ledgerline.sources.csv_files import write_csv
 
 
@@ -33,14 +34,48 @@ def as_records(parts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _growth_only(s: DataFrame) -> DataFrame:
-    return forecast.revenue_forecast(s).select("growth_rate")
+# Dashboard parts that are plain revenue sums per key, and each part's key.
+_SUM_PARTS = {
+    "trends_daily": lambda: F.date_format("order_date", "yyyy-MM-dd"),
+    "trends_monthly": lambda: F.date_format("order_date", "yyyy-MM"),
+    "trends_weekly": lambda: metrics.day_name(F.col("order_date")),
+    "category_analysis": lambda: F.col("category"),
+    "payment_methods": lambda: F.col("payment_mode"),
+}
+
+
+def revenue_rollups(s: DataFrame) -> DataFrame:
+    """Revenue per key for several rollups in one pass: (part, key, revenue).
+
+    Each row is expanded once per rollup and summed per (part, key) with a
+    map-side partial aggregate, so one scan and one small shuffle serve all
+    of them. Null keys are left out.
+    """
+    keys = F.array(*[F.struct(F.lit(p).alias("part"), k().alias("key")) for p, k in _SUM_PARTS.items()])
+    return (
+        s.select(F.inline(keys), "total_price")
+        .where(F.col("key").isNotNull())
+        .groupBy("part", "key")
+        .agg(exact_sum("total_price").alias("revenue"))
+    )
 
 
 def dashboard(s: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard response for one slice."""
-    kpis = metrics.revenue_kpis(s)
-    fc = forecast.revenue_forecast(s)
+    """The dashboard response for one slice.
+
+    The five plain rollups come from one fused aggregate and the customer
+    parts from one customer table; both are small and written once to the
+    checkpoint folder, then split into parts.
+    """
+    sums = materialize(revenue_rollups(s))
+
+    def part(name: str, key: str, key_type: str = "string") -> DataFrame:
+        return sums.where(F.col("part") == name).select(
+            F.col("key").cast(key_type).alias(key), "revenue"
+        )
+
+    monthly = sums.where(F.col("part") == "trends_monthly").select(F.col("key").alias("m"), "revenue")
+    fc = forecast.forecast_of(forecast.last_two_of(monthly))
     growth = fc.select("growth_rate").scalar()
     months = fc.select("months").scalar()
     summary = (
@@ -48,19 +83,27 @@ def dashboard(s: DataFrame) -> dict[str, DataFrame]:
         .when(growth >= 0, F.format_string("Revenue is expected to grow by %.1f%% next month.", growth))
         .otherwise(F.format_string("Revenue is expected to decrease by %.1f%% next month.", F.abs(growth)))
     )
-    product_rows = products.product_revenue(s)
+    profile = materialize(customers.customer_profile(s))
+    clv = profile.select(
+        "customer_name",
+        F.col("total_spent").alias("lifetime_value"),
+        F.col("order_count").alias("orders"),
+        F.col("first_purchase").alias("first_order"),
+        F.col("last_purchase").alias("last_order"),
+        ratio("total_spent", "order_count").alias("avg_order"),
+    )
     return {
-        "revenue_metrics": kpis.withColumn("growth_rate", growth),
-        "trends_daily": metrics.daily_revenue(s),
-        "trends_monthly": metrics.monthly_revenue(s),
-        "trends_weekly": metrics.weekday_revenue(s),
+        "revenue_metrics": metrics.revenue_kpis(s).withColumn("growth_rate", growth),
+        "trends_daily": part("trends_daily", "date", "date"),
+        "trends_monthly": part("trends_monthly", "month"),
+        "trends_weekly": part("trends_weekly", "day"),
         "trends_hourly": metrics.hourly_revenue(s),
-        "category_analysis": metrics.category_revenue(s),
+        "category_analysis": part("category_analysis", "name"),
         "geography_analysis": metrics.geography_analysis(s),
-        "product_analysis": product_rows,
-        "payment_methods": metrics.payment_revenue(s),
-        "clv_table": customers.customer_lifetime_value(s),
-        "customer_segments": customers.customer_segments(s),
+        "product_analysis": products.product_revenue(s),
+        "payment_methods": part("payment_methods", "method"),
+        "clv_table": clv,
+        "customer_segments": customers.segments_of(profile),
         "predictive": fc.select(
             "confidence_score", "growth_rate", "forecast_revenue", summary.alias("summary")
         ),
@@ -68,10 +111,15 @@ def dashboard(s: DataFrame) -> dict[str, DataFrame]:
 
 
 def customer_analysis(s: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
-    """The customer page: count, top ten, retention and loyalty metrics, segments."""
-    retention = customers.retention_rate(s, sales)
-    loyalty = customers.loyalty_summary(s, sales)
-    metrics_row = retention.select(
+    """The customer page: count, top ten, retention and loyalty metrics, segments.
+
+    The scored customer table (one row per customer) is built once and
+    written to the checkpoint folder; every part is a small read of it.
+    """
+    scores = materialize(customers.customer_scores(s, sales))
+    retention = customers.retention_of(scores)
+    loyalty = customers.loyalty_of(scores)
+    figures = retention.select(
         "repeat_customers",
         "retention_rate",
         loyalty.select("loyalty_index").scalar().alias("loyalty_index"),
@@ -79,9 +127,9 @@ def customer_analysis(s: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
     )
     return {
         "total_customers": retention.select("total_customers"),
-        "top_customers": customers.top_customers(s, sales),
-        "metrics": metrics_row,
-        "segments": customers.customer_segments(s),
+        "top_customers": customers.top_of(scores),
+        "metrics": figures,
+        "segments": customers.segments_of(scores),
     }
 
 
