@@ -275,3 +275,11 @@ SELECT total_revenue, total_orders,
        (SELECT category FROM c) AS top_category
 FROM k
 """
+
+EXPORT_REPORT_SQL = """
+WITH s AS (SELECT * FROM order_lines WHERE order_date IS NOT NULL)
+SELECT 'Summary' AS dataset, 6::BIGINT AS rows
+UNION ALL SELECT 'Sales Data', count(*)::BIGINT FROM s
+UNION ALL SELECT 'Category Analysis', count(DISTINCT category)::BIGINT FROM s
+UNION ALL SELECT 'Geography Analysis', count(DISTINCT country)::BIGINT FROM s
+"""
