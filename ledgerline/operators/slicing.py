@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import exact_sum, ntz_literal
+
 DATE_RANGES: tuple[str, ...] = (
     "all_time",
     "last_7_days",
@@ -113,7 +115,7 @@ def slice_sales(sales: DataFrame, flt: SalesFilter | None = None) -> DataFrame:
 
 def imputed_slice(sales: DataFrame, as_of) -> DataFrame:
     """All rows, with undated ones stamped with ``as_of`` instead of dropped."""
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = ntz_literal(as_of)
     return sales.withColumn("order_date", F.coalesce(F.col("order_date"), stamp))
 
 
@@ -123,8 +125,6 @@ def range_totals(sales: DataFrame) -> DataFrame:
     One scan: each row is tagged with the ranges it falls in (bounds come
     from a one-row anchor), then a single grouped aggregate runs.
     """
-    from ledgerline.functions import exact_sum
-
     dated = sales.where(F.col("order_date").isNotNull()).select(
         "order_id", "order_date", "total_price"
     )

@@ -6,10 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the operators assume. Timestamps are zone-less, so the session
-# zone only matters for parsing and formatting; UTC keeps both exact.
+# Settings the jobs switch on. Every timestamp here is zone-less and parsed
+# or built without the session time zone, so the zone is left as it is.
 RECOMMENDED_CONF: dict[str, str] = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -168,3 +168,29 @@ def test_summary_metrics_text(sales):
     assert rows["Average Profit Margin"] == "20%"
     neg = metrics.summary_metrics(slice_sales(sales).withColumn("total_price", F.lit(-1234.5)))
     assert dict(neg.collect())["Total Revenue"] == "₹-14,814.00"
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sales):
+    from datetime import datetime
+
+    from ledgerline.operators.slicing import imputed_slice
+
+    def figures():
+        s = slice_sales(sales, SalesFilter("last_7_days"))
+        return (
+            sorted(map(tuple, metrics.hourly_revenue(slice_sales(sales)).collect())),
+            sorted(map(tuple, metrics.monthly_revenue(slice_sales(sales)).collect())),
+            sorted(map(tuple, metrics.weekday_revenue(slice_sales(sales)).collect())),
+            s.count(),
+            imputed_slice(sales, datetime(2025, 1, 31)).where("order_id = 'E11'").first().order_date,
+            sorted(map(tuple, customers.customer_recency_as_of(slice_sales(sales), datetime(2024, 3, 20)).collect())),
+        )
+
+    before = figures()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert figures() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before[4] == datetime(2025, 1, 31)
