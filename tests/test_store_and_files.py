@@ -85,3 +85,24 @@ def test_export_report_writes_four_datasets(spark, odd, scratch):
     out = {r.dataset: r.rows for r in reports.export_report(s, f"{scratch}/report").collect()}
     assert out["Summary"] == 6 and out["Sales Data"] == s.count()
     assert set(out) == set(reports.EXPORT_DATASETS)
+
+
+@pytest.mark.parametrize(
+    "date_range", ["all_time", "last_7_days", "last_30_days", "this_month", "last_month", "this_year", "last_year"]
+)
+def test_store_slice_prunes_months_and_equals_slice(spark, small, scratch, date_range):
+    import contextlib
+    import io
+
+    from ledgerline.operators.slicing import SalesFilter, slice_sales
+
+    store = SalesStore.create(spark, f"{scratch}/pruned")
+    store.append(read_order_lines(spark, small))
+    flt = SalesFilter(date_range, country="India")
+    got = store.slice(flt)
+    assert _multiset(got) == _multiset(slice_sales(store.scan(), flt))
+    if date_range != "all_time":
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            got.explain("formatted")
+        assert "order_month" in out.getvalue().split("PartitionFilters")[1].split("\n")[0]
