@@ -101,7 +101,10 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.summary_metrics(_default_slice(spark, folder)[1])
+    s = _default_slice(spark, folder)[1]
+    if s.isEmpty():
+        raise ValueError("the slice is empty; there is no summary to show")
+    return metrics.summary_metrics(s)
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:

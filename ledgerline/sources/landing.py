@@ -1,0 +1,103 @@
+"""A landing folder of uploaded files, read into the intake's two tables.
+
+Uploads land as files (CSV or .xlsx) in a folder. The intake works on two
+tables: one row per file (id, name, size, time, raw header cells) and one
+row per data line (raw cell texts in header order). This module builds
+both from the folder: file metadata comes from the ``binaryFile`` listing
+without reading content, and contents are decoded on the executors, one
+file per task, so files with different header layouts never share a parse.
+
+CSV is read with the standard ``csv`` module (quoted fields may hold commas,
+doubled quotes and line breaks; a byte-order mark is dropped). Spreadsheets
+use :mod:`ledgerline.sources.workbooks`. Files of other types, or too large,
+are listed but not decoded, so the audit can report them.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.operators.intake import MAX_UPLOAD_BYTES
+from ledgerline.sources.workbooks import DECODED_SCHEMA, decode_first_sheet
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def decode_csv(content: bytes, encoding: str = "utf-8-sig") -> list[list[str]]:
+    """All records of a CSV file as lists of cell text."""
+    text = content.decode(encoding, errors="replace")
+    return [row for row in csv.reader(io.StringIO(text, newline=""))]
+
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            lower = path.lower()
+            try:
+                rows = decode_first_sheet(content) if lower.endswith(".xlsx") else decode_csv(content)
+                yield pd.DataFrame({"path": path, "row_no": range(len(rows)), "cells": rows, "error": None})
+            except Exception as exc:  # a broken upload is reported, not fatal
+                yield pd.DataFrame({"path": [path], "row_no": [-1], "cells": [None], "error": [repr(exc)]})
+
+
+def list_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landed file: path, file_name, size_bytes, uploaded_at (no content read)."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length", "modificationTime")
+    )
+    return listing.select(
+        "path",
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+    )
+
+
+def read_landing(
+    spark: SparkSession, folder: str, uploaded_by: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The intake's (files, rows) tables for every file in ``folder``.
+
+    ``file_id`` is a hash of the path. Only files the audit would admit
+    (readable type, within the size cap) are decoded; the others appear in
+    ``files`` with an empty header. Note that the listing skips zero-byte
+    files.
+    """
+    files = list_landing(spark, folder).withColumn("file_id", F.xxhash64("path"))
+    ext = F.lower(F.substring_index("file_name", ".", -1))
+    readable = files.where(
+        (F.instr("file_name", ".") > 0) & ext.isin("csv", "xlsx") & (F.col("size_bytes") <= MAX_UPLOAD_BYTES)
+    ).select("path")
+    content = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "content")
+        .join(readable, "path", "left_semi")
+    )
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    decoded = content.mapInPandas(_decode, DECODED_SCHEMA).where(F.col("error").isNull())
+    headers = decoded.where(F.col("row_no") == 0).select("path", F.col("cells").alias("header"))
+    rows = decoded.where(F.col("row_no") > 0).select("path", "row_no", "cells")
+    table = files.join(headers, "path", "left").select(
+        "file_id",
+        "file_name",
+        "size_bytes",
+        "uploaded_at",
+        F.lit(uploaded_by).cast("string").alias("uploaded_by"),
+        F.coalesce("header", F.array().cast("array<string>")).alias("header"),
+    )
+    data = rows.join(files.select("path", "file_id"), "path").select("file_id", "row_no", "cells")
+    return table, data
+

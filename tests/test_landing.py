@@ -1,0 +1,37 @@
+"""Reading a landing folder of real CSV and spreadsheet files.
+
+Files and their contents are made up for the test.
+"""
+
+from __future__ import annotations
+
+from ledgerline.operators import intake
+from ledgerline.sources.landing import read_landing
+from tests.test_workbooks import _workbook
+
+ALIASES = [("order id", "order_id"), ("date", "order_date"), ("customer", "customer_name"),
+           ("product", "product_name"), ("qty", "quantity"), ("price", "unit_price"), ("total", "total_price")]
+
+
+def test_landing_folder_through_intake(spark, scratch):
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("﻿order_id,order_date,customer_name,product_name,quantity,unit_price,total_price,country\n")
+        f.write('007,2024-01-15,Ann,"Desk, ""oak""",1,100,100,India\n')
+        f.write('8,15/01/2024,Bob,"two\nlines",2,5,10,\n')
+    with open(f"{scratch}/b.CSV", "w", encoding="utf-8") as f:
+        f.write("Order ID,Date,Customer,Product,Qty,Price,Total\nX1,01/02/2024,Cy,Pen,3,2,6\n")
+    with open(f"{scratch}/notes.txt", "w") as f:
+        f.write("not sales")
+    with open(f"{scratch}/book.xlsx", "wb") as f:
+        f.write(_workbook())
+    files, rows = read_landing(spark, scratch, uploaded_by="tester")
+    aliases = spark.createDataFrame(ALIASES, "alias string, canonical string")
+    outcome = {r.file_name: r.reason for r in intake.upload_outcomes(files, aliases).join(files, "file_id").collect()}
+    assert outcome["a.csv"] is None and outcome["b.CSV"] is None
+    assert outcome["notes.txt"] == "bad_extension"
+    assert outcome["book.xlsx"] == "missing_columns"
+    clean = {(r.customer_name): r for r in intake.clean_upload_rows(files, rows, aliases).collect()}
+    assert clean["Ann"].order_id == "007" and clean["Ann"].product_name == 'Desk, "oak"'
+    assert clean["Bob"].product_name == "two\nlines" and clean["Bob"].country is None
+    assert clean["Ann"].category == "General" and clean["Cy"].country == "India"
+    assert clean["Cy"].total_price == 6.0 and clean["Cy"].order_date.month == 2
