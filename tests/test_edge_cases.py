@@ -194,3 +194,52 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sales):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before[4] == datetime(2025, 1, 31)
+
+
+def test_range_totals(sales):
+    from ledgerline.operators.slicing import range_totals
+
+    got = {r.date_range: (r.rows, r.revenue, r.orders) for r in range_totals(sales).collect()}
+    assert got == {
+        "all_time": (12, 51800.0, 10),
+        "last_7_days": (5, 700.0, 4),
+        "last_30_days": (8, 1000.0, 7),
+        "this_month": (8, 1000.0, 7),
+        "last_month": (0, 0.0, 0),
+        "this_year": (11, 1800.0, 9),
+        "last_year": (1, 50000.0, 1),
+    }
+
+
+def test_request_kpis(spark, sales):
+    from datetime import datetime
+
+    from ledgerline.plans.requests import request_kpis
+
+    # Logged requests made up for the test, including invalid range names.
+    reqs = spark.createDataFrame(
+        [
+            (1, datetime(2024, 4, 1), "dashboard", None, None, None, None),
+            (2, datetime(2024, 4, 1), "dashboard", "last_7_days", "all", "USA", "all"),
+            (3, datetime(2024, 4, 1), "dashboard", "Last_7_Days", None, None, None),
+            (4, datetime(2024, 4, 1), "dashboard", " this_month", None, None, None),
+            (5, datetime(2024, 4, 1), "dashboard", "this_month", "Office", None, None),
+            (6, datetime(2024, 4, 1), "dashboard", "all_time", None, "india", None),
+            (7, datetime(2024, 4, 1), "dashboard", "last_month", None, None, None),
+            (8, datetime(2024, 4, 1), "dashboard", "all_time", "Home", "India", "Lamp"),
+            (9, datetime(2024, 4, 1), "dashboard", "this_year", None, "Nowhere", None),
+        ],
+        "request_id bigint, requested_at timestamp_ntz, endpoint string, date_range string, "
+        "category string, country string, brand string",
+    )
+    got = {r.request_id: r for r in request_kpis(reqs, sales).collect()}
+    assert (got[1].valid, got[1].rows, got[1].total_revenue, got[1].total_orders) == (True, 12, 51800.0, 10)
+    assert (got[2].rows, got[2].total_revenue, got[2].total_customers) == (4, 400.0, 1)
+    for bad in (3, 4):
+        assert got[bad].valid is False and got[bad].rows is None and got[bad].avg_order_value is None
+    # Office rows: E02 x2, E03 (Jan), E06-E08, and the unnumbered line in March.
+    assert (got[5].rows, got[5].total_revenue, got[5].total_orders) == (4, 450.0, 3)
+    assert (got[6].rows, got[6].total_revenue, got[6].total_customers) == (1, 500.0, 1)
+    assert (got[7].rows, got[7].total_revenue, got[7].avg_order_value) == (0, 0.0, 0.0)
+    assert (got[8].rows, got[8].total_revenue) == (1, 250.0)
+    assert (got[9].valid, got[9].rows, got[9].total_orders) == (True, 0, 0)
