@@ -23,6 +23,7 @@ from ledgerline.operators.intake import (
     upload_outcomes,
 )
 from ledgerline.schema import SALES_COLUMNS
+from ledgerline.session import materialize
 from ledgerline.sources.store import SalesStore
 from ledgerline.streaming.sink import run_until_caught_up
 
@@ -69,7 +70,7 @@ def stream_upload_rows(
     so far with its file_id and row_no.
     """
     spark = rows_stream.sparkSession
-    outcomes = upload_outcomes(files, aliases).checkpoint()
+    outcomes = materialize(upload_outcomes(files, aliases))
     cleaned = clean_rows_flagged(rows_stream, outcomes).drop("imputed_date", "zeroed_measures")
     sink = _appender(store, root, "upload-rows", lambda b: {"rows": b})
     run_until_caught_up(cleaned, sink, f"{root}/checkpoint", output_mode="append")
