@@ -106,3 +106,57 @@ def test_store_slice_prunes_months_and_equals_slice(spark, small, scratch, date_
         with contextlib.redirect_stdout(out):
             got.explain("formatted")
         assert "order_month" in out.getvalue().split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_pages_cover_every_row_once(spark, odd):
+    from ledgerline.operators.browse import browse_page, page_info
+
+    sales = read_order_lines(spark, odd)
+    info = page_info(sales, per_page=500).first()
+    seen = []
+    for page in range(1, info.total_pages + 2):
+        rows = browse_page(sales, page, per_page=500).orderBy("position").collect()
+        if page > info.total_pages:
+            assert rows == []
+        else:
+            assert [r.position for r in rows] == list(range((page - 1) * 500 + 1, (page - 1) * 500 + 1 + len(rows)))
+        seen.extend(tuple(r)[1:] for r in rows)
+    assert sorted(seen, key=repr) == _multiset(sales)
+    beyond = page_info(sales, page=info.total_pages + 1, per_page=500).first()
+    assert beyond.first_row > beyond.last_row
+
+
+def test_streaming_intake_appends_each_row_once_across_restarts(spark, odd, scratch):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import intake
+    from ledgerline.sources.tables import read_table
+    from ledgerline.streaming.intake import stream_upload_rows
+    from ledgerline.streaming.sources import read_stream
+
+    files = read_table(spark, odd, "upload_files")
+    rows = read_table(spark, odd, "upload_rows")
+    aliases = read_table(spark, odd, "header_aliases")
+    waves = f"{scratch}/waves"
+    halves = rows.withColumn("_half", (F.col("file_id") % 2).cast("int"))
+    for h in (0, 1):
+        halves.where(F.col("_half") == h).drop("_half").write.parquet(f"{waves}/w{h}")
+    landing = f"{scratch}/landing"
+    shutil.copytree(f"{waves}/w0", f"{landing}/w0")
+    store = SalesStore.create(spark, f"{scratch}/store")
+    state = f"{scratch}/state"
+
+    def run():
+        stream = read_stream(spark, f"{landing}/*", rows.schema, max_files_per_trigger=1)
+        return stream_upload_rows(stream, files, aliases, store, state)
+
+    run()
+    shutil.copytree(f"{waves}/w1", f"{landing}/w1")
+    got = run()
+    run()
+    want = intake.clean_upload_rows(files, rows, aliases)
+    assert _multiset(store.scan()) == _multiset(want)
+    key = ["file_id", "row_no"]
+    assert got.count() == want.count() == got.select(*key).distinct().count()
