@@ -150,22 +150,35 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"path": [path], "row_no": [-1], "cells": [None], "error": [repr(exc)]})
 
 
-def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+# Largest workbook decoded, in bytes: the upload size cap.
+MAX_WORKBOOK_BYTES = 10 * 1024 * 1024
+
+
+def read_workbooks(
+    spark: SparkSession, path: str, pattern: str = "*.xlsx", max_bytes: int = MAX_WORKBOOK_BYTES
+) -> DataFrame:
     """Decode the first sheet of every workbook under ``path`` in parallel.
 
-    One row per sheet row (row 0 is the header); unreadable files give one
-    row with ``row_no`` -1 and the error text.
+    One row per sheet row (row 0 is the header); unreadable files, and files
+    above ``max_bytes``, give one row with ``row_no`` -1 and the error text.
+    The size cap bounds what any one task holds in memory.
     """
-    files = (
+    listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "content")
+    )
+    small = listing.where(F.col("length") <= max_bytes).select("path", "content")
+    large = listing.where(F.col("length") > max_bytes).select(
+        "path",
+        F.lit(-1).cast("bigint").alias("row_no"),
+        F.lit(None).cast("array<string>").alias("cells"),
+        F.format_string("file of %d bytes is above the %d byte limit", "length", F.lit(max_bytes)).alias("error"),
     )
     # One file per Arrow batch keeps each task's memory to a single upload.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-    return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return small.mapInPandas(_decode_batches, DECODED_SCHEMA).unionByName(large)
 
 
 def workbook_uploads(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -57,3 +57,10 @@ def test_read_workbooks_in_parallel(spark, scratch):
     assert decoded.where("error IS NOT NULL").count() == 1
     headers, rows = workbook_uploads(decoded)
     assert headers.count() == 3 and rows.where("row_no = 1").count() == 3
+
+
+def test_oversized_workbooks_are_reported_not_decoded(spark, scratch):
+    with open(f"{scratch}/book.xlsx", "wb") as f:
+        f.write(_workbook())
+    decoded = read_workbooks(spark, scratch, max_bytes=10).collect()
+    assert len(decoded) == 1 and decoded[0].row_no == -1 and "limit" in decoded[0].error
