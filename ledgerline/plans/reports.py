@@ -4,8 +4,9 @@ A bundle is a dict of named DataFrames, one per part of the page. To ship a
 bundle as one dataset, :func:`as_records` turns it into rows of
 (section, position, record) where record is the part's row as JSON: every
 part stays distributed, and no list of customers or days is ever gathered
-into one row. Parts of one bundle share the same slice plan, so Spark
-reuses the common scans and shuffles within a single job.
+into one row. Intermediates that several parts read (the fused revenue
+rollups, the customer table) are built once and written to the checkpoint
+folder, so the slice is not scanned again for each of those parts.
 """
 
 from __future__ import annotations
