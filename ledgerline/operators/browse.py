@@ -18,7 +18,7 @@ PAGE_SIZE = 50
 SEARCH_LIMIT = 50
 # Columns a search term is matched against.
 SEARCH_COLUMNS: tuple[str, ...] = ("order_id", "customer_name", "product_name")
-# Term sets up to this size are compiled into the scan as literal patterns.
+# Terms compiled into one scan as literal patterns.
 INLINE_TERMS = 500
 
 
@@ -76,19 +76,12 @@ def _matches_inline(folded: DataFrame, patterns: list) -> DataFrame:
             m = F.col(f"_f_{c}").like(pattern)
             cond = m if cond is None else (cond | m)
         tags.append(F.when(cond, F.lit(term_id)))
+    if not tags:
+        return folded.select(*SALES_COLUMNS, F.lit(None).cast("bigint").alias("term_id")).where(F.lit(False))
     hits = F.filter(F.array(*tags), lambda x: x.isNotNull())
     return folded.select(*SALES_COLUMNS, F.explode(hits).alias("term_id"))
 
 
-def _matches_joined(folded: DataFrame, pats: DataFrame) -> DataFrame:
-    """Non-equi join of lines to terms on the LIKE condition, for large term sets."""
-    cond = None
-    for c in SEARCH_COLUMNS:
-        m = F.like(F.col(f"_f_{c}"), F.col("_pattern"))
-        cond = m if cond is None else (cond | m)
-    return folded.join(pats, cond, "inner").select("term_id", *SALES_COLUMNS)
-
-
 def search_sales(
     sales: DataFrame,
     terms: DataFrame,
@@ -98,22 +91,29 @@ def search_sales(
     """Up to ``limit`` lines per search term whose id, customer or product contains it.
 
     ``%`` and ``_`` are wildcards, a backslash is literal, and only ASCII
-    letters ignore case. Blank terms match nothing. Up to ``inline_terms``
-    terms (counted first) are compiled into the scan as literal patterns;
-    beyond that, lines are joined to terms on the LIKE condition. The
-    per-term cut is a ranking filter, which Spark runs as a partial top-k in
-    every task before the shuffle, so a term matching a large share of the
-    store moves at most ``limit`` rows per task.
+    letters ignore case. Blank terms match nothing. Terms are compiled into
+    the scan as literal patterns, ``inline_terms`` at a time: a small term
+    log is one pass over the store, a large one is one pass per chunk of
+    terms, and terms reach the driver a chunk at a time. No line is ever
+    paired with every term. The per-term cut is a ranking filter, which
+    Spark runs as a partial top-k in every task before the shuffle, so a term
+    matching a large share of the store moves at most ``limit`` rows per task.
     """
     pats = _term_patterns(terms)
     folded = sales.select(
         *SALES_COLUMNS, *[ascii_lower(F.col(c)).alias(f"_f_{c}") for c in SEARCH_COLUMNS]
     )
-    if pats.count() <= inline_terms:
-        patterns = [(r["term_id"], r["_pattern"]) for r in pats.collect()]
-        matches = _matches_inline(folded, patterns)
-    else:
-        matches = _matches_joined(folded, pats)
+    matches = None
+    chunk: list[tuple[int, str]] = []
+    for r in pats.toLocalIterator():
+        chunk.append((r["term_id"], r["_pattern"]))
+        if len(chunk) == inline_terms:
+            part = _matches_inline(folded, chunk)
+            matches = part if matches is None else matches.unionByName(part)
+            chunk = []
+    if chunk or matches is None:
+        part = _matches_inline(folded, chunk)
+        matches = part if matches is None else matches.unionByName(part)
     per_term = Window.partitionBy("term_id").orderBy(*newest_first())
     return (
         matches.withColumn("position", F.row_number().over(per_term).cast("int"))

@@ -114,9 +114,11 @@ def test_search_against_brute_force(spark, odd):
         assert len(got.get(t.term_id, [])) == min(50, len(want)), t.q
 
 
-def test_search_join_path_equals_inline_path(spark, odd):
+def test_search_in_chunks_equals_one_pass(spark, odd):
     sales = read_order_lines(spark, odd)
     terms = read_table(spark, odd, "search_terms")
-    inline = browse.search_sales(sales, terms).collect()
-    joined = browse.search_sales(sales, terms, inline_terms=0).collect()
-    assert sorted(map(tuple, inline), key=repr) == sorted(map(tuple, joined), key=repr)
+    one_pass = browse.search_sales(sales, terms).collect()
+    chunked = browse.search_sales(sales, terms, inline_terms=7).collect()
+    assert sorted(map(tuple, one_pass), key=repr) == sorted(map(tuple, chunked), key=repr)
+    none = browse.search_sales(sales, terms.where("false"))
+    assert none.count() == 0 and none.columns == browse.search_sales(sales, terms).columns
