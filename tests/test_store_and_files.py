@@ -160,3 +160,19 @@ def test_streaming_intake_appends_each_row_once_across_restarts(spark, odd, scra
     assert _multiset(store.scan()) == _multiset(want)
     key = ["file_id", "row_no"]
     assert got.count() == want.count() == got.select(*key).distinct().count()
+
+
+def test_compaction_keeps_rows_and_bounds_loads(spark, odd, scratch):
+    sales = read_order_lines(spark, odd)
+    store = SalesStore.create(spark, f"{scratch}/compact")
+    for part in sales.randomSplit([1.0, 1.0, 1.0], seed=7):
+        store.append(part)
+    before = _multiset(store.scan())
+    assert store.live_loads().count() == 3
+    store.compact()
+    assert store.live_loads().count() == 1
+    assert _multiset(store.scan()) == before
+    store.append(sales.limit(2))
+    assert store.scan().count() == len(before) + 2
+    store.clear()
+    assert store.scan().count() == 0
