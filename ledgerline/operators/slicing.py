@@ -37,14 +37,17 @@ NO_FILTER = "all"
 
 @dataclass(frozen=True)
 class SalesFilter:
-    """The four request parameters. ``None`` or ``'all'`` switch a dimension off."""
+    """The four request parameters. ``None`` or ``'all'`` switch a dimension off;
+    a ``None`` date range means ``all_time``."""
 
-    date_range: str = "all_time"
+    date_range: str | None = "all_time"
     category: str | None = None
     country: str | None = None
     brand: str | None = None
 
     def __post_init__(self) -> None:
+        if self.date_range is None:
+            object.__setattr__(self, "date_range", "all_time")
         if self.date_range not in DATE_RANGES:
             raise ValueError(
                 f"unknown date range {self.date_range!r}; expected one of {', '.join(DATE_RANGES)}"

@@ -117,6 +117,8 @@ def test_last_7_days_boundary(sales):
 def test_unknown_range_is_an_error():
     with pytest.raises(ValueError):
         SalesFilter("Last_7_Days")
+    assert SalesFilter(None).date_range == "all_time"
+    assert SalesFilter("all_time", category="all", country=None, brand="Pen").dimensions() == {"product_name": "Pen"}
 
 
 def test_recency_and_loyalty(sales):
