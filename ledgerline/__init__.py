@@ -10,6 +10,9 @@ Every operator is a plain function from DataFrames to DataFrames, so
 Catalyst plans the work and it scales with the cluster.
 """
 
+from ledgerline.operators.slicing import SalesFilter, slice_sales
 from ledgerline.schema import SALES_COLUMNS, SALES_SCHEMA
+from ledgerline.sources.store import SalesStore
+from ledgerline.sources.tables import read_order_lines
 
-__all__ = ["SALES_COLUMNS", "SALES_SCHEMA"]
+__all__ = ["SALES_COLUMNS", "SALES_SCHEMA", "SalesFilter", "SalesStore", "read_order_lines", "slice_sales"]
