@@ -245,3 +245,41 @@ def test_request_kpis(spark, sales):
     assert (got[7].rows, got[7].total_revenue, got[7].avg_order_value) == (0, 0.0, 0.0)
     assert (got[8].rows, got[8].total_revenue) == (1, 250.0)
     assert (got[9].valid, got[9].rows, got[9].total_orders) == (True, 0, 0)
+
+
+def test_days_since_can_be_negative(sales):
+    from datetime import datetime
+
+    rows = {
+        r.customer_name: r
+        for r in customers.customer_recency_as_of(slice_sales(sales), datetime(2024, 3, 10)).collect()
+    }
+    # c1 last bought on 2024-03-15 12:00, after the clock: -5.5 days rounds down to -6.
+    assert rows["c1"].days_since == -6 and rows["c1"].is_repeat is True
+    assert rows["c5"].days_since == -5 and rows["c5"].is_repeat is False
+    assert rows["c4"].order_count == 0 and rows["c4"].is_repeat is False
+
+
+def test_imputed_slice_keeps_every_row(sales):
+    from datetime import datetime
+
+    from ledgerline.operators.slicing import imputed_slice
+
+    out = imputed_slice(sales, datetime(2025, 1, 31))
+    assert out.count() == sales.count() == 13
+    assert out.where("order_date IS NULL").count() == 0
+
+
+@pytest.mark.parametrize(
+    "flt, word",
+    [
+        (SalesFilter(), "grow"),
+        (SalesFilter(country="USA"), "baseline"),
+        (SalesFilter("all_time", category="Office"), "decrease"),
+    ],
+)
+def test_predictive_summary_direction(sales, flt, word):
+    p = forecast.predictive_insights(slice_sales(sales, flt)).first()
+    assert word in p.summary
+    assert len(p.recommendations) == 3
+    assert p.top_product in p.recommendations[0] and p.top_category in p.recommendations[1]
