@@ -79,3 +79,24 @@ def test_ordered_index_is_dense_and_ordered(spark, partitions):
     for rows in by_group.values():
         rows.sort()
         assert [p for _, p in rows] == list(range(1, len(rows) + 1))
+
+
+ANALYTICS_JOBS = [
+    "slice_sales", "range_totals", "revenue_kpis", "daily_revenue", "monthly_revenue", "weekday_revenue",
+    "hourly_revenue", "category_revenue", "payment_revenue", "geography_analysis", "country_month_kpis",
+    "monthly_category_revenue", "product_revenue", "product_stats", "top_products", "product_count",
+    "product_name_revenue", "best_sellers", "category_ranking", "country_ranking", "customer_lifetime_value",
+    "customer_recency", "customer_retention", "rfm_loyalty", "loyalty_summary", "retention_rate",
+    "top_customers", "customer_segments", "frequency_segments", "revenue_forecast", "country_forecasts",
+    "category_forecasts", "predictive_insights", "browse_page", "page_info", "search_sales", "filter_options",
+    "duplicate_line_report", "approx_customer_counts", "approx_daily_customers", "approx_top_products",
+    "request_kpis", "clean_upload_rows", "upload_ingest_summary", "resolve_upload_headers",
+]
+
+
+@pytest.mark.parametrize("name", ANALYTICS_JOBS)
+def test_no_cross_joins(spark, small, name):
+    from ledgerline import jobs
+
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
