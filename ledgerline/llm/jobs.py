@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import toxicity
+from ledgerline.llm.near_duplicates import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +28,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.REJECTED_FROM).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates(_table(spark, folder, "documents"))
