@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import toxicity
+from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.near_duplicates import near_duplicates
 
 
@@ -33,3 +34,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they cover."""
+    return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
