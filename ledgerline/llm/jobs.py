@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import toxicity
+from ledgerline.llm import personal_data, toxicity
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.near_duplicates import near_duplicates
 
@@ -39,3 +39,19 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they cover."""
     return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts and digest of the pattern matches, and all spans with those the tagger adds."""
+    documents = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_tagger(documents))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    rank = lambda s: F.array_position(F.array(*map(F.lit, personal_data.KINDS)), s["kind"])
+    ordered = F.transform(F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    base = F.transform("base", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(F.concat_ws(",", base).cast("binary"), 256).alias("base_sha256"),
+        F.concat_ws(",", ordered).alias("spans"),
+    )
