@@ -2,17 +2,24 @@
 
 The folder holds ``documents.parquet`` (doc_id, text, ...), ``labels.parquet``
 (doc_id, toxic, ...) and ``benchmark.parquet`` (item_id, text). Every job reads
-all rows and whole texts.
+all rows and whole texts. Tokenizer files lie in the folder that the environment
+variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import personal_data, toxicity
+from ledgerline.llm import personal_data, token_counts, token_files, toxicity
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.sentence_pieces import encode_texts
+
+#: Files of public tokenizers that the jobs use.
+PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +62,31 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", base).cast("binary"), 256).alias("base_sha256"),
         F.concat_ws(",", ordered).alias("spans"),
     )
+
+
+def _tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names; the driver reads it and sends it to the tasks."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document: their number, and digests of the ids and of the text decoded from them."""
+    found = encode_texts(_table(spark, folder, "documents"), _tokenizer_file(PIECE_MODEL), keep_ids=False)
+    return found.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as Huffman-coded files, read them back, and give each document's place and check sum."""
+    written = token_files.token_files(_table(spark, folder, "documents"), _tokenizer_file(WORD_TOKENIZER).decode(), end_id=1)
+    return token_files.read_token_files(spark, written).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of each document under a unigram vocabulary."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), token_counts.ranked_vocabulary(_tokenizer_file(PIECE_MODEL)))
