@@ -48,20 +48,22 @@ class PieceCodec:
         self.piece = {library.id_to_piece(i): i for i in plain}
         self.score = {p: library.get_score(i) for p, i in self.piece.items()}
         self.text = {i: p for p, i in self.piece.items()}
+        self.size = [len(self.text.get(i, "")) for i in ids]
+        self.shorter = [0] * len(ids)  # the longest piece that a piece starts with, or 0
+        for p, i in self.piece.items():
+            self.shorter[i] = next((self.piece[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in self.piece), 0)
         self.byte = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fallback = library.is_byte(self.byte[0])
         self.automaton = ahocorasick.Automaton()
         for p in self.piece:
-            self.automaton.add_word(p, len(p))
+            self.automaton.add_word(p, self.piece[p])
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.known = WordIds(lambda new: [self.walk(p) for p in new])
 
-        # Text can be cut before a blank, unless a piece goes on after one, and around characters that stand alone.
-        joined = {c for p in self.piece if len(p) > 1 for c in p}
-        alone = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in joined)
-        whole = any(BLANK in p.lstrip(BLANK) for p in self.piece)
-        self.cut = re.compile("(?s:.+)" if whole else f"{BLANK}*[^{BLANK}{alone}]+|{BLANK}+|[{alone or BLANK}]")
+        # Text can be cut before a blank, unless a piece goes on after one, and around line breaks if they stand alone.
+        self.whole = any(BLANK in p.lstrip(BLANK) for p in self.piece)
+        self.lines = not any("\n" in p for p in self.piece if len(p) > 1)
 
         self.bytes = []
         for i in ids:
@@ -85,54 +87,70 @@ class PieceCodec:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _fit(self, left: str, right: str) -> bool:
-        pair = left, right
-        if (known := self.pairs.get(pair)) is None:
-            if len(self.pairs) >= self.MOST_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[pair] = self.merge(left + right) == ([left, right] if left else [right])
+    def _fit(self, left: int, right: int) -> bool:
+        """Whether merging the text of both pieces gives these two; left is 0 at the start."""
+        if len(self.pairs) >= self.MOST_PAIRS:
+            self.pairs.clear()
+        pair = [self.text[i] for i in (left, right) if i]
+        known = self.pairs[left * len(self.size) + right] = self.merge("".join(pair)) == pair
         return known
 
     def walk(self, text: str) -> list[int]:
         """Ids of a piece of normalised text."""
-        n = len(text)
-        sizes: list[list[int]] = [[] for _ in text]  # of the pieces that start at each character, ascending
-        for end, size in self.automaton.iter(text):
-            sizes[end - size + 1].append(size)
+        n, size, shorter, pairs, base = len(text), self.size, self.shorter, self.pairs, len(self.size)
+        longest = [0] * (n + 1)  # the longest piece that starts at each character
+        for end, piece in self.automaton.iter(text):
+            longest[end - size[piece] + 1] = piece
         failed = bytearray(n + 1)
-        taken: list[str] = []
-        at, tried = 0, 0  # tried: pieces at this place that were given up
-        choice: list[int] = []
+        taken: list[int] = []  # pieces; a character that no piece holds is the negative of its place, less one
+        at, last, piece = 0, 0, longest[0]
         while at < n:
-            ways = sizes[at] or [1]
-            last = taken[-1] if taken else ""
-            while tried < len(ways):
-                size = ways[-1 - tried]
-                if not failed[at + size] and self._fit(last, text[at : at + size]):
-                    break
-                tried += 1
+            while piece:
+                to = at + size[piece]
+                if not failed[to]:
+                    fits = pairs.get(last * base + piece)
+                    if fits or fits is None and self._fit(last, piece):
+                        break
+                piece = shorter[piece]
+            if piece:
+                taken.append(piece)
+                at, last, piece = to, piece, longest[to]
+            elif not longest[at] and not failed[at + 1]:
+                taken.append(-at - 1)
+                at, last, piece = at + 1, 0, longest[at + 1]
             else:
                 failed[at] = 1
-                at -= len(taken.pop())
-                tried = choice.pop() + 1
-                continue
-            taken.append(text[at : at + size])
-            choice.append(tried)
-            at, tried = at + size, 0
+                given_back = taken.pop()
+                at -= size[given_back] if given_back > 0 else 1
+                piece = shorter[given_back] if given_back > 0 else 0
+                last = max(taken[-1], 0) if taken else 0
+        return taken if min(taken, default=0) >= 0 else self._with_unknown(text, taken)
+
+    def _with_unknown(self, text: str, taken: list[int]) -> list[int]:
         ids: list[int] = []
-        for p in taken:
-            if p in self.piece:
-                ids.append(self.piece[p])
+        for piece in taken:
+            if piece > 0:
+                ids.append(piece)
             elif self.fallback:
-                ids += [self.byte[b] for b in p.encode(errors="replace")]
-            elif not ids or ids[-1] != self.library.unk_id():
+                ids += [self.byte[b] for b in text[-piece - 1].encode(errors="replace")]
+            elif ids[-1:] != [self.library.unk_id()]:
                 ids.append(self.library.unk_id())
         return ids
 
+    def cut(self, text: str) -> list[str]:
+        """Pieces of normalised text, some of them empty, that no token crosses."""
+        if self.whole:
+            return [text]
+        if self.lines:
+            text = text.replace("\n", " \n ")  # normalised text has no spaces of its own
+        if BLANK * 2 in text:
+            return [w for part in text.split(" ") for w in re.findall(f"{BLANK}*[^{BLANK}]+|{BLANK}+", part)]
+        return text.replace(BLANK, f" {BLANK}").split(" ")
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces, counts = [], []
         for text in texts:
-            own = self.cut.findall(self.library.normalize(text)) if text else []
+            own = self.cut(self.library.normalize(text)) if text else []
             pieces += own
             counts.append(len(own))
         ids, size = self.known.of(pieces)
