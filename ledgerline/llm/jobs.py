@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm import personal_data, token_counts, token_files, toxicity
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.repeated_passages import remove_repeated
 from ledgerline.llm.sentence_pieces import encode_texts
 
 #: Files of public tokenizers that the jobs use.
@@ -90,3 +92,13 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of each document under a unigram vocabulary."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), token_counts.ranked_vocabulary(_tokenizer_file(PIECE_MODEL)))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document's words, symbols and repetitions, and whether it is good enough to keep."""
+    return judge_quality(_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages found elsewhere, and a digest of the rest."""
+    return remove_repeated(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
