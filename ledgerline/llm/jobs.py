@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import personal_data, token_counts, token_files, toxicity
+from ledgerline.llm import licenses, personal_data, token_counts, token_files, toxicity
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.quality import judge_quality
@@ -66,7 +66,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     """A file of the folder that TOKENIZER_DIR names; the driver reads it and sends it to the tasks."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -74,13 +74,13 @@ def _tokenizer_file(name: str) -> bytes:
 
 def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document: their number, and digests of the ids and of the text decoded from them."""
-    found = encode_texts(_table(spark, folder, "documents"), _tokenizer_file(PIECE_MODEL), keep_ids=False)
+    found = encode_texts(_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), keep_ids=False)
     return found.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids as Huffman-coded files, read them back, and give each document's place and check sum."""
-    written = token_files.token_files(_table(spark, folder, "documents"), _tokenizer_file(WORD_TOKENIZER).decode(), end_id=1)
+    written = token_files.token_files(_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER).decode(), end_id=1)
     return token_files.read_token_files(spark, written).select(
         "doc_id",
         "start",
@@ -91,7 +91,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of each document under a unigram vocabulary."""
-    return token_counts.count_tokens(_table(spark, folder, "documents"), token_counts.ranked_vocabulary(_tokenizer_file(PIECE_MODEL)))
+    return token_counts.count_tokens(_table(spark, folder, "documents"), token_counts.ranked_vocabulary(tokenizer_file(PIECE_MODEL)))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +102,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages found elsewhere, and a digest of the rest."""
     return remove_repeated(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names or quotes."""
+    return licenses.find_licenses(_table(spark, folder, "documents"), licenses.template_table(spark))

@@ -44,6 +44,10 @@ ORDER = 4
 #: Lengths in bytes of the word beginnings that serve as signs.
 BEGINNINGS = (3, 4, 5, 6, 8, 10)
 
+#: Documents with this score or more are rejected.
+REJECTED_FROM = 0.7
+
+#: Log-chances that a letter was written as another character, and that one was repeated.
 SUBSTITUTED, REPEATED = -2.0, -1.5
 
 _CLASS = np.full(256, BREAK, np.int64)
@@ -277,10 +281,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.mapInArrow(score, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def keep_accepted(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows, with all their columns, whose text scores below REJECTED_FROM; texts without words stay."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signs = Signs(model.characters)
+        for batch in batches:
+            for at, texts in text_slices(batch):
+                blank = np.array([not t.strip() for t in texts])
+                yield batch.slice(at, len(texts)).filter(pa.array(blank | (model.scores(signs, texts) < REJECTED_FROM)))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of all documents that no model is fitted on."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
-
-
-#: Documents with this score or more are rejected.
-REJECTED_FROM = 0.7
