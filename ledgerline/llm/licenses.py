@@ -6,9 +6,9 @@ all documents, the rarest first. A matching line must hold one of a template's
 first few words in this order (all but the needed number, and one more), so only
 lines with such a word are joined (prefix filter). Pairs are dropped if the line
 is too short (length filter) or if the template has too few words left from the
-first shared one on (positional filter); the others are compared in full. With a
-few hundred templates the prefix table is small and Spark broadcasts it; a
-larger one makes it an ordinary join.
+first shared one on (positional filter); the others are compared in full. The
+templates' words are part of the plan, so templates should number in the
+hundreds; documents are never collected.
 
 Phrases that name a license are counted as well, wherever their words stand side
 by side. Only DataFrame functions are used. Null and empty texts have no words
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import run_dir
+from ledgerline.session import materialize, run_dir
 
 CONTAINED = 0.8
 
@@ -53,8 +53,13 @@ def _phrase_pattern(phrases: list[str]) -> str:
     return f"(?i)(?<!{_WORD})(?:" + "|".join(p.replace(" ", f"{_GAP}+") for p in phrases) + f")(?!{_WORD})"
 
 
+def _split(text: Column) -> Column:
+    """The words in lower case, and an empty one where text starts or ends without a word."""
+    return F.split(F.lower(text), f"{_GAP}+")
+
+
 def _word_set(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), f"{_GAP}+"), lambda w: w != ""))
+    return F.array_distinct(F.filter(_split(text), lambda w: w != ""))
 
 
 def _n_words(text: Column | str) -> Column:
@@ -66,29 +71,22 @@ def template_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(k, *t) for k, t in enumerate(TEMPLATES)], "template int, label string, text string")
 
 
-def _prefixes(lines: DataFrame, templates: DataFrame) -> DataFrame:
+def _prefixes(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """(word, at, template, label, needed, words) for the words of each template of which a match must hold one."""
     sets = templates.select("template", "label", _word_set(F.col("text")).alias("words")).where(F.size("words") > 0)
-    words = sets.select(F.explode("words").alias("word")).distinct()
-    folder = run_dir(lines.sparkSession, "license-templates")
-    words.coalesce(1).write.parquet(f"{folder}/words")  # read again, its size is known to the planner
-    words = lines.sparkSession.read.parquet(f"{folder}/words")
-    seen = lines.select(F.explode("words").alias("word")).join(words, "word").groupBy("word").agg(F.count("word").alias("n"))
+    words = [r["word"] for r in sets.select(F.explode("words").alias("word")).distinct().collect()]
+    seen = documents.select(F.explode(F.filter(_split(F.col("text")), lambda w: w.isin(words))).alias("word")).groupBy("word").agg(F.count("word").alias("n"))
     ranked = sets.select("template", "label", "words", F.explode("words").alias("word")).join(seen, "word", "left")
     ordered = ranked.groupBy("template", "label", "words").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("order"))
     needed = F.ceil(F.size("words") * CONTAINED - 1e-9).cast("int")
     first = ordered.select("template", "label", "words", needed.alias("needed"), F.posexplode("order").alias("at", "item"))
-    first = first.where(F.col("at") <= F.size("words") - F.col("needed")).select("item.word", "at", "template", "label", "needed", "words")
-    first.coalesce(1).write.parquet(f"{folder}/prefixes")
-    return lines.sparkSession.read.parquet(f"{folder}/prefixes")
+    return materialize(first.where(F.col("at") <= F.size("words") - F.col("needed")).select("item.word", "at", "template", "label", "needed", F.col("words").alias("template_words")))
 
 
-def matching_lines(documents: DataFrame, templates: DataFrame) -> DataFrame:
-    """(row, line, template, label, contained) for every line that holds enough of a template; row identifies id and text."""
-    lines = documents.select(F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("row", "line", _word_set(F.col("text")).alias("words"))
-    prefixes = _prefixes(lines, templates).withColumnRenamed("words", "template_words")
-    pairs = lines.select("row", "line", "words", F.explode("words").alias("word")).join(prefixes, "word")
+def _matching_lines(texts: DataFrame, prefixes: DataFrame, rare: list[str]) -> DataFrame:
+    """(row, line, template, label, contained) for every line of texts (row, text) that holds enough of a template."""
+    lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line", "text")).select("row", "line", _word_set(F.col("text")).alias("words"))
+    pairs = lines.select("row", "line", "words", F.explode("words").alias("word")).where(F.col("word").isin(rare)).join(prefixes, "word")
     left = F.size("template_words") - F.col("at")
     pairs = pairs.where((F.size("words") >= F.col("needed")) & (left >= F.col("needed")))
     shared = F.size(F.array_intersect("words", "template_words"))
@@ -104,15 +102,21 @@ def find_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
     labels also those of matching templates. score: the greatest share of a
     phrase or matching template that the text holds, 0 without any.
     """
-    text, every = F.coalesce("text", F.lit("")), _phrase_pattern(list(PHRASES))
-    some = F.col("n_base") > 0
-    counted = documents.select(
+    every, some = _phrase_pattern(list(PHRASES)), F.col("n_base") > 0
+    prefixes = _prefixes(documents, templates)
+    rare = sorted({r["word"] for r in prefixes.select("word").distinct().collect()} | {p.split()[-1] for p in PHRASES})
+    split = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    split = split.withColumn("words", _split(F.col("text")))
+    # Only texts with a word that a match must hold are read again.
+    folder = run_dir(documents.sparkSession, "license-texts")
+    split.select(
         "doc_id",
-        F.xxhash64("doc_id", "text").alias("row"),
-        text.alias("text"),
-        _n_words(text).alias("n_words"),
-        F.when(text.rlike("(?i)license"), F.regexp_count(text, F.lit(every))).otherwise(0).cast("bigint").alias("n_base"),
-    )
+        "row",
+        F.size(F.filter("words", lambda w: w != "")).cast("bigint").alias("n_words"),
+        F.when(F.arrays_overlap("words", F.array(*map(F.lit, rare))), F.col("text")).alias("text"),
+    ).write.parquet(folder)
+    kept = documents.sparkSession.read.parquet(folder)
+    counted = kept.withColumn("n_base", F.coalesce(F.regexp_count("text", F.lit(every)), F.lit(0)).cast("bigint"))
     labels = [F.when(some & F.col("text").rlike(_phrase_pattern([p])), F.lit(label)) for p, label in PHRASES.items()]
     base = counted.select(
         "doc_id",
@@ -123,7 +127,7 @@ def find_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
         F.when(some, _n_words(F.regexp_extract("text", f"(?s)^(.*){every}", 1))).alias("last_word"),
         F.array_compact(F.array(*labels)).alias("base_labels"),
     )
-    matches = matching_lines(documents, templates).groupBy("row").agg(F.collect_set("label").alias("found"), F.max("contained").alias("contained"))
+    matches = _matching_lines(kept.where("text is not null"), prefixes, rare).groupBy("row").agg(F.collect_set("label").alias("found"), F.max("contained").alias("contained"))
     joined = lambda x: F.array_join(F.array_sort(F.array_distinct(x)), ",")
     return base.join(matches, "row", "left").select(
         "doc_id",

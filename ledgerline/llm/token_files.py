@@ -7,7 +7,8 @@ length of each id's canonical code, made from the counts of all documents, and
 ``parts`` the number of ids before each of the files, so that every document
 knows its place in the whole sequence of ids.
 
-The tokenizer must drop white space and never join text across it. Each document
+The tokenizer must drop white space, never join text across it, and part
+letters from a full stop or comma after them. Each document
 ends with an end id. Null and empty texts have only that. Null document ids come
 first; rows that share an id are kept, ordered by their ids' bytes. No documents
 give empty tables. Other columns are ignored.
@@ -16,6 +17,7 @@ give empty tables. Other columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,6 +38,10 @@ BLOCK = 1024
 LONGEST = 16
 
 
+#: A full stop or comma that ends a word is a token of its own, so the word is looked up without it.
+_LAST_MARK = re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \n])")
+
+
 @lru_cache(maxsize=1)
 def _words(tokenizer: str) -> WordIds:
     """Ids of words, kept by each Python worker across tasks."""
@@ -55,7 +61,7 @@ def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             for at, texts in text_slices(batch):
                 words, counts = [], []
                 for text in texts:
-                    own = text.split()
+                    own = _LAST_MARK.sub(rb" \1", text).split()
                     words += own
                     counts.append(len(own))
                 ids, size = known.of(words)
