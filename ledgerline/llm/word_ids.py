@@ -22,7 +22,7 @@ class WordIds:
     """Ids of pieces by an encoding function for many new pieces at once."""
 
     #: Pieces kept at once, and the most ids kept for them.
-    MOST, MOST_IDS = 400_000, 8_000_000
+    MOST, MOST_IDS = 800_000, 8_000_000
 
     def __init__(self, encode: Callable[[list], list]) -> None:
         self.encode = encode
