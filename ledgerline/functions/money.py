@@ -27,11 +27,18 @@ def _col(c: Column | str) -> Column:
 # Values are summed in units of 1 / SCALE.
 SCALE = 10_000
 
+# Larger values don't fit into such units; they are summed as doubles and added.
+EXACT_BELOW = 1e13
+
 
 def exact_sum(c: Column | str) -> Column:
     """Order-independent sum of a double column at four decimals, as a double (null when empty)."""
-    units = F.round(_col(c) * F.lit(SCALE)).cast(T.LongType()).cast(T.DecimalType(18, 0))
-    return (F.sum(units) / F.lit(SCALE)).cast(T.DoubleType())
+    x = _col(c)
+    exact = F.abs(x) < F.lit(EXACT_BELOW)
+    units = F.when(exact, F.round(x * F.lit(SCALE)).cast(T.LongType())).cast(T.DecimalType(18, 0))
+    small = (F.sum(units) / F.lit(SCALE)).cast(T.DoubleType())
+    large = F.sum(F.when(~exact, x.cast(T.DoubleType())))
+    return F.when(large.isNull(), small).otherwise(F.coalesce(small, F.lit(0.0)) + large)
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

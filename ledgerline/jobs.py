@@ -29,7 +29,7 @@ from ledgerline.schema import SALES_SCHEMA
 from ledgerline.session import configure, run_dir
 from ledgerline.sources.csv_files import export_sales_csv
 from ledgerline.sources.store import read_snapshot, write_snapshot
-from ledgerline.sources.tables import read_order_lines, read_table, spread
+from ledgerline.sources.tables import read_order_lines, read_table
 from ledgerline.streaming import aggregates as running
 from ledgerline.streaming.sources import read_stream
 
@@ -40,7 +40,7 @@ DEFAULT_AS_OF = datetime(2025, 1, 31, 0, 0, 0)
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return spread(read_order_lines(spark, folder))
+    return read_order_lines(spark, folder)
 
 
 def _default_slice(spark: SparkSession, folder: str, flt: SalesFilter | None = None):
@@ -209,7 +209,7 @@ def _uploads(spark: SparkSession, folder: str):
     configure(spark)
     return (
         read_table(spark, folder, "upload_files"),
-        spread(read_table(spark, folder, "upload_rows")),
+        read_table(spark, folder, "upload_rows"),
         read_table(spark, folder, "header_aliases"),
     )
 
@@ -223,6 +223,12 @@ def resolve_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
     return intake.resolve_upload_headers(files, aliases)
 
 
+def upload_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each rejected upload failed, for its sender."""
+    files, _, aliases = _uploads(spark, folder)
+    return intake.upload_rejections(files, aliases)
+
+
 def clean_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
     return intake.clean_upload_rows(*_uploads(spark, folder))
 

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_sum, ratio
-from ledgerline.functions.joins import lookup_join
 from ledgerline.operators.slicing import DATE_RANGES, FILTER_COLUMNS, NO_FILTER
 
 _PARAMS = tuple(FILTER_COLUMNS)  # category, country, brand
@@ -116,7 +115,7 @@ def request_kpis(requests: DataFrame, sales: DataFrame) -> DataFrame:
 
     rows = _expand(dated.select(*_DIMS, "order_date", "order_id", "customer_name", "total_price"), masks,
                    ["order_date", "order_id", "customer_name", "total_price"])
-    joined = lookup_join(rows, bounded, key_cols, salt_by=["order_date", "order_id", "customer_name"])
+    joined = rows.join(bounded, key_cols)
     in_range = (F.col("_lo").isNull() | (F.col("order_date") >= F.col("_lo"))) & (
         F.col("_hi").isNull() | (F.col("order_date") < F.col("_hi"))
     )

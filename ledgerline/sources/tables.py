@@ -15,17 +15,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sales fact table, read with the fixed store schema."""
     return spark.read.schema(SALES_SCHEMA).parquet(f"{folder.rstrip('/')}/order_lines.parquet")
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a narrow input one partition per core; wide inputs are returned as is.
-
-    A small table stored as one Parquet row group scans as a single task, so
-    everything up to the first shuffle would run on one core. Large tables
-    already split into many more partitions than cores and are unchanged,
-    so this never adds a shuffle to a big scan.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
