@@ -8,7 +8,7 @@ compared.
 
 Exact copies (the same words) are merged first. Within a band, members are
 compared with one member, then, only where that leaves several groups, with
-two, four and so on, so a group of copies costs as many comparisons as it has
+sixteen times as many each turn, so a group of copies costs as many comparisons as it has
 members and no pair of different texts is left out.
 
 Results: a document is in one class with all that it is linked to, directly or
@@ -47,6 +47,9 @@ LIKELY = 0.55
 #: Tasks over which the pairs of one text are spread at least.
 SPREAD = 256
 
+#: How many times more members of a band the others are compared with at each turn.
+GROWTH = 16
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -107,6 +110,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough; a pair's b may be the same for very many."""
     pairs = materialize(pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(SPREAD))))
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
     needed = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +154,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         own = members if groups is None else members.join(groups.withColumnsRenamed({"node": "doc", "component": "own"}), "doc", "left").withColumn("own", F.coalesce("own", "doc"))
         if groups is not None:
             mixed = own.groupBy("band").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("band")
-            own = materialize(own.join(mixed, "band", "left_semi").where(F.col("n") * 2 > centres))
+            own = materialize(own.join(mixed, "band", "left_semi").where(F.col("n") > max(2, centres // GROWTH)))
             if own.isEmpty():
                 break
         else:
@@ -157,11 +162,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         centre = own.where(chosen).select("band", F.col("doc").alias("b"), F.col("own").alias("own_b"))
         pairs = own.join(centre, "band").where("doc <> b and own <> own_b").select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
         alike = F.aggregate(F.zip_with("marks", "marks_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        likely = pairs.join(marks.withColumnRenamed("doc", "a"), "a").join(marks.withColumnsRenamed({"doc": "b", "marks": "marks_b"}), "b").where(alike >= LIKELY * PLACES).select("a", "b")
-        found = _linked(likely, documents)
-        links = found if links is None else links.union(found).distinct()
-        groups = materialize(connected_components(links))
-        centres *= 2
+        likely = pairs.join(marks.withColumnRenamed("doc", "a"), "a").join(marks.withColumnsRenamed({"doc": "b", "marks": "marks_b"}), "b")
+        found = _linked(likely.where(alike >= LIKELY * PLACES).select("a", "b"), documents)
+        centres *= GROWTH
+        if links is None or not found.isEmpty():
+            links = found if links is None else materialize(links.union(found).distinct())
+            groups = materialize(connected_components(links))
 
     degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count("doc").alias("n_links"))
     classes = unique.join(groups.withColumnRenamed("node", "doc"), "doc", "left").join(degree, "doc", "left")
