@@ -7,9 +7,11 @@ candidates, and a candidate pair is linked only after its shingles have been
 compared.
 
 Exact copies (the same words) are merged first. Within a band, members are
-compared with one member, then, only where that leaves several groups, with
-sixteen times as many each turn, so a group of copies costs as many comparisons as it has
-members and no pair of different texts is left out.
+compared with the one that shares most bands with others, which is mostly the
+text that the others were copied from. Only where that leaves several groups,
+they are compared with sixteen times as many members each turn. A text's parity
+sketch tells how many shingles two texts do not share at least: pairs that cannot
+be similar enough are left out before any text is read, and no others.
 
 Results: a document is in one class with all that it is linked to, directly or
 through others; the class is named by its smallest id. Null and empty texts
@@ -21,10 +23,12 @@ null id get a null class. Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -50,6 +54,9 @@ SPREAD = 256
 #: How many times more members of a band the others are compared with at each turn.
 GROWTH = 16
 
+#: 64-bit parts of a parity sketch.
+SKETCH = 16
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,6 +94,24 @@ def bag_min_hash(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_te
     return kept.reshape(n_texts, places)
 
 
+def parity_sketch(owner: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray:
+    """n_texts x SKETCH bit fields: each distinct shingle of a text flips one bit.
+
+    Shared shingles flip the same bits, so two sketches differ in no more bits
+    than there are shingles that only one of the texts has.
+    """
+    bit = mix(shingle + _STEP) % np.uint64(64 * SKETCH)
+    sketch = np.zeros(n_texts * SKETCH, np.uint64)
+    np.bitwise_xor.at(sketch, owner * SKETCH + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return sketch.reshape(n_texts, SKETCH)
+
+
+def _can_link() -> Column:
+    """False if the sketches and sizes of a pair (sketch, size, sketch_b, size_b) rule out the similarity."""
+    apart = reduce(add, (F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH)))
+    return apart * (1 + SIMILARITY) <= (F.col("size") + F.col("size_b")) * (1 - SIMILARITY) + 1e-6
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, texts in text_slices(batch, most=4 << 20):
@@ -96,13 +121,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
                 if b > a:
                     same[k] = window_fingerprints(prints[a:b], b - a).view(np.int64)[0], window_fingerprints(mix(prints[a:b]), b - a).view(np.int64)[0]
-            times = bag_min_hash(*shingle_counts(texts, WIDTH), len(texts))
+            owner, shingle, count = shingle_counts(texts, WIDTH)
+            times = bag_min_hash(owner, shingle, count, len(texts))
             marks = (mix(times.view(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").slice(at, len(texts)).cast(pa.int64()),
                 "same_1": pa.array(same[:, 0]),
                 "same_2": pa.array(same[:, 1]),
                 "marks": pa.ListArray.from_arrays(pa.array(np.arange(0, marks.size + 1, PLACES), pa.int32()), pa.array(marks.ravel())),
+                "sketch": pa.ListArray.from_arrays(pa.array(np.arange(0, len(texts) * SKETCH + 1, SKETCH), pa.int32()), pa.array(parity_sketch(owner, shingle, len(texts)).view(np.int64).ravel())),
                 "n_words": pa.array(words.counts),
             })
 
@@ -133,37 +160,56 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the bands that hold texts of several groups (node, component), each with its own group."""
+    own = members.join(groups.withColumnsRenamed({"node": "doc", "component": "own"}), "doc", "left").withColumn("own", F.coalesce("own", "doc"))
+    mixed = own.groupBy("band").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("band")
+    return materialize(own.join(mixed, "band", "left_semi"))
+
+
+def _band_members(unique: DataFrame) -> DataFrame:
+    """(band, doc, n, centre) of each text in each band that it shares: the band has n texts, of which centre shares most."""
+    bands = F.array(*[F.xxhash64(F.lit(k), F.slice("marks", k * ROWS + 1, ROWS)) for k in range(BANDS)])
+    members = unique.select("doc", F.explode(bands).alias("band"))
+    members = materialize(members.join(members.groupBy("band").agg(F.count("doc").alias("n")).where("n > 1"), "band"))
+    centres = members.join(members.groupBy("doc").agg(F.sum("n").alias("shared")), "doc")
+    centres = centres.groupBy("band").agg(F.max(F.struct("shared", (-F.col("doc")).alias("last"))).alias("best"))
+    return members.join(centres.select("band", (-F.col("best.last")).alias("centre")), "band")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, n_links) of each row of documents (doc_id, text).
 
     n_links is how many different texts this one was compared with and found similar to.
     """
-    signed = materialize(documents.select("doc_id", "text").mapInArrow(_signatures, "doc_id bigint, same_1 bigint, same_2 bigint, marks array<int>, n_words bigint"))
+    signed = documents.select("doc_id", "text").mapInArrow(_signatures, "doc_id bigint, same_1 bigint, same_2 bigint, marks array<int>, sketch array<bigint>, n_words bigint")
+    signed = materialize(signed)
     known = signed.where("doc_id is not null and n_words > 0")
-    unique = materialize(known.groupBy("same_1", "same_2").agg(F.min("doc_id").alias("doc"), F.min_by("marks", "doc_id").alias("marks")))
-    bands = F.array(*[F.xxhash64(F.lit(k), F.slice("marks", k * ROWS + 1, ROWS)) for k in range(BANDS)])
-    members = unique.select("doc", F.explode(bands).alias("band"))
-    sizes = members.groupBy("band").agg(F.count("doc").alias("n"), F.min("doc").alias("least")).where("n > 1")
-    members = materialize(members.join(sizes, "band"))
-    marks = unique.select("doc", "marks")
+    size = F.greatest(F.first("n_words") - (WIDTH - 1), F.lit(1)).alias("size")
+    first = F.min_by(F.struct("marks", "sketch"), "doc_id").alias("first")
+    unique = materialize(known.groupBy("same_1", "same_2").agg(F.min("doc_id").alias("doc"), first, size).select("same_1", "same_2", "doc", "first.*", "size"))
+    members = materialize(_band_members(unique))
+    signs = unique.select("doc", "marks", "sketch", "size")
 
     links, groups, centres = None, None, 1
     while True:
-        # Centres are the smallest member and about as many others as this turn allows, in the end all.
-        chosen = (F.col("doc") == F.col("least")) | (F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / centres)) == 0 if centres > 1 else F.lit(False))
-        own = members if groups is None else members.join(groups.withColumnsRenamed({"node": "doc", "component": "own"}), "doc", "left").withColumn("own", F.coalesce("own", "doc"))
-        if groups is not None:
-            mixed = own.groupBy("band").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("band")
-            own = materialize(own.join(mixed, "band", "left_semi").where(F.col("n") > max(2, centres // GROWTH)))
+        if groups is None:
+            own = members.withColumn("own", F.col("doc"))
+            chosen, possible = F.col("doc") == F.col("centre"), F.lit(True)
+        else:
+            own = _mixed(members.where(F.col("n") > max(2, centres // GROWTH)), groups)
             if own.isEmpty():
                 break
-        else:
-            own = own.withColumn("own", F.col("doc"))
-        centre = own.where(chosen).select("band", F.col("doc").alias("b"), F.col("own").alias("own_b"))
-        pairs = own.join(centre, "band").where("doc <> b and own <> own_b").select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
+            # Few are left: with their sketches at hand, most pairs end within the join.
+            own, possible = own.join(signs.drop("marks"), "doc"), _can_link()
+            # Beside the centre, about as many others as this turn allows, in the end all.
+            chosen = (F.col("doc") == F.col("centre")) | (F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / centres)) == 0)
+        centre = own.where(chosen).drop("n", "centre").withColumnsRenamed({c: f"{c}_b" for c in ("doc", "own", "sketch", "size")})
+        pairs = own.join(centre, "band").where((F.col("own") != F.col("own_b")) & possible)
+        pairs = pairs.select(F.greatest("doc", "doc_b").alias("a"), F.least("doc", "doc_b").alias("b")).distinct()
         alike = F.aggregate(F.zip_with("marks", "marks_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        likely = pairs.join(marks.withColumnRenamed("doc", "a"), "a").join(marks.withColumnsRenamed({"doc": "b", "marks": "marks_b"}), "b")
-        found = _linked(likely.where(alike >= LIKELY * PLACES).select("a", "b"), documents)
+        both = pairs.join(signs.withColumnRenamed("doc", "a"), "a").join(signs.withColumnsRenamed({"doc": "b"} | {c: f"{c}_b" for c in ("marks", "sketch", "size")}), "b")
+        found = _linked(both.where(_can_link() & (alike >= LIKELY * PLACES)).select("a", "b"), documents)
         centres *= GROWTH
         if links is None or not found.isEmpty():
             links = found if links is None else materialize(links.union(found).distinct())

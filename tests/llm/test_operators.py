@@ -15,7 +15,7 @@ from ledgerline.llm import jobs, licenses, personal_data, token_counts, token_fi
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.huffman import Code, code_lengths
-from ledgerline.llm.near_duplicates import bag_min_hash, near_duplicates
+from ledgerline.llm.near_duplicates import SKETCH, bag_min_hash, near_duplicates, parity_sketch
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.repeated_passages import remove_repeated
 from ledgerline.llm.sentence_pieces import PieceCodec, encode_texts
@@ -256,6 +256,39 @@ def test_signatures_estimate_weighted_similarity():
     assert (marks[0] == marks[1]).mean() == pytest.approx(least / most, abs=0.04)
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = random.Random(3)
+    sets = [set(rng.sample(range(4_000), rng.choice([0, 1, 50, 900]))) for _ in range(40)]
+    sets += [s ^ set(rng.sample(range(4_000), 9)) for s in sets]
+    owner = np.array([k for k, s in enumerate(sets) for _ in s])
+    bits = parity_sketch(owner, np.array([x for s in sets for x in s], np.uint64), len(sets))
+    assert bits.shape == (len(sets), SKETCH)
+    for k, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert np.bitwise_count(bits[k] ^ bits[j]).sum() <= len(a ^ b)
+
+
+def test_near_duplicates_in_a_large_group(spark):
+    """Copies with up to 14 changed words: many are alike, but not enough, so all members must be compared."""
+    original, rng = words_of(200, 5), random.Random(5)
+    bags = []
+    for _ in range(90):
+        own = list(original)
+        for _ in range(rng.randrange(15)):
+            own[rng.randrange(len(own))] = f"changed{rng.randrange(3)}"
+        bags.append(own)
+    shingles = [Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in bags]
+    group = list(range(len(bags)))
+    for i, a in enumerate(shingles):
+        for j, b in enumerate(shingles[:i]):
+            if group[i] != group[j] and sum((a & b).values()) >= 0.8 * sum((a | b).values()):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = rows(near_duplicates(spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(bags)], "doc_id int, text string")))
+    assert len(set(group)) > 2
+    assert [got[k][0] for k in range(len(bags))] == group
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_rows, no_rows):
     texts, rng = {}, random.Random(9)
     for group in range(12):
