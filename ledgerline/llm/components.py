@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from ledgerline.session import materialize
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """True if each node either has one link to a smaller node or has only links from larger ones."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")), F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least")).where("down > 1 or (down = 1 and least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in links (a, b); a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: each node's larger neighbours,
-    then its smaller ones, are linked to the smallest node it knows. The
-    number of turns grows with the logarithm of the longest chain, and a node
-    with very many links is split over tasks by the join.
+    Alternates two steps until every node is linked to its component's
+    smallest and to no other: each node's larger neighbours, then its smaller
+    ones, are linked to the smallest node it knows. The number of turns grows
+    with the logarithm of the longest chain, and a node with very many links is
+    split over tasks by the join.
     """
 
     def to_smallest(pairs: DataFrame) -> DataFrame:
@@ -22,21 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = pairs.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
         return pairs.join(least, "u").select("u", "v", "least")
 
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links, seen = materialize(links), None
-    while True:
-        both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        large = to_smallest(both).where("v > u").select(F.col("v").alias("a"), F.col("least").alias("b"))
-        down = large.where("a <> b").distinct().select(F.col("a").alias("u"), F.col("b").alias("v"))
-        small = to_smallest(down)
-        links = materialize(
-            small.select(F.col("v").alias("a"), F.col("least").alias("b"))
-            .union(small.select(F.col("u").alias("a"), F.col("least").alias("b")))
-            .where("a <> b")
-            .distinct()
-        )
-        state = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    while not _is_settled(links):
+        both = links.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))))
+        down = to_smallest(both).where("v > u and v <> least").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        small = to_smallest(down).select(F.explode(F.array("u", "v")).alias("a"), F.col("least").alias("b"))
+        links = materialize(small.where("a <> b").distinct())
+    return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct()

@@ -9,7 +9,7 @@ compared.
 Exact copies (the same words) are merged first. Within a band, members are
 compared with the one that shares most bands with others, which is mostly the
 text that the others were copied from. Only where that leaves several groups,
-they are compared with sixteen times as many members each turn. A text's parity
+they are compared with 64 times as many members each turn. A text's parity
 sketch tells how many shingles two texts do not share at least: pairs that cannot
 be similar enough are left out before any text is read, and no others.
 
@@ -52,7 +52,7 @@ LIKELY = 0.55
 SPREAD = 256
 
 #: How many times more members of a band the others are compared with at each turn.
-GROWTH = 16
+GROWTH = 64
 
 #: 64-bit parts of a parity sketch.
 SKETCH = 16
@@ -201,6 +201,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             if own.isEmpty():
                 break
             # Few are left: with their sketches at hand, most pairs end within the join.
+            signs = materialize(signs.join(own.select("doc").distinct(), "doc", "left_semi"))
             own, possible = own.join(signs.drop("marks"), "doc"), _can_link()
             # Beside the centre, about as many others as this turn allows, in the end all.
             chosen = (F.col("doc") == F.col("centre")) | (F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / centres)) == 0)

@@ -315,6 +315,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_rows, no_rows):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101)], "a bigint, b bigint")
     assert rows(connected_components(links)) == {**{k: (0,) for k in range(41)}, 100: (100,), 101: (100,)}
+    rng, group = random.Random(1), list(range(60))
+    pairs = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)]
+    for a, b in pairs:
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = [new if g == old else g for g in group]
+    linked = {x for a, b in pairs if a != b for x in (a, b)}
+    assert rows(connected_components(spark.createDataFrame(pairs, "a bigint, b bigint"))) == {k: (group[k],) for k in linked}
 
 
 def test_benchmark_items_with_other_values(spark, odd_rows, no_rows):
