@@ -1,11 +1,9 @@
 """Bounded-memory estimates for very large stores.
 
-Distinct counts use HyperLogLog sketches (``hll_sketch_agg``). A sketch
-stores exact hashed items while it is small, so groups of up to a few
-thousand distinct values come out exact, and grows to a fixed register
-array beyond that: memory per group is bounded however many values arrive.
-Sketch size ``lg_k`` sets the error: the relative standard error is about
-1.04 / sqrt(2 ** lg_k).
+Distinct counts use theta sketches (``theta_sketch_agg``), which keep the
+smallest hashes of a group's values. Up to ``2 ** lg_k`` distinct values a
+sketch holds them all and its count is exact; beyond that its size stays the
+same and the relative standard error is about 1 / sqrt(2 ** lg_k).
 """
 
 from __future__ import annotations
@@ -17,14 +15,14 @@ from ledgerline.functions import exact_sum
 from ledgerline.operators.products import product_revenue
 from ledgerline.operators.ranking import first_k
 
-# About 0.4% standard error; stays exact up to about 6,000 distinct values.
+# About 0.4% standard error; exact up to 65,536 distinct values.
 COUNTRY_LG_K = 16
-# About 0.8% standard error; stays exact up to about 1,500 distinct values.
+# About 0.8% standard error; exact up to 16,384 distinct values.
 DAILY_LG_K = 14
 
 
 def _estimate(col: str, lg_k: int):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint")
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_k)).cast("bigint")
 
 
 def approx_customer_counts(s: DataFrame, lg_k: int = COUNTRY_LG_K) -> DataFrame:

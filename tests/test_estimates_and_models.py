@@ -51,6 +51,20 @@ def test_daily_customers_within_bounds(sales):
         assert g.est_customers == r.c if r.c <= 100 else abs(g.est_customers - r.c) <= 0.05 * r.c
 
 
+def test_small_groups_are_counted_exactly(spark):
+    n = F.col("id")
+    s = spark.range(400_000).select(
+        F.concat(F.lit("country "), (n % 400).cast("string")).alias("country"),
+        F.concat(F.lit("customer "), n.cast("string")).alias("customer_name"),
+        n.cast("string").alias("order_id"),
+        F.lit(1.0).alias("total_price"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (n % 400).cast("int")).cast("timestamp_ntz").alias("order_date"),
+    )
+    counts = approximate.approx_customer_counts(s).select("est_customers", "est_orders").distinct().collect()
+    assert [tuple(r) for r in counts] == [(1000, 1000)]
+    assert [r.est_customers for r in approximate.approx_daily_customers(s).select("est_customers").distinct().collect()] == [1000]
+
+
 def test_approx_top_products_are_the_top(sales):
     s = slice_sales(sales)
     exact = sorted(
