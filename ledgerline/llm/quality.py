@@ -2,9 +2,10 @@
 
 Repetitive text compresses far better than prose, random characters hardly at
 all. A text passes if its zstandard ratio (compressed over plain bytes) lies in
-the band for its length, and if at most a quarter of its chunks of 4,096 bytes
-lie outside the band for chunks. Texts under 100 bytes are not judged by ratio,
-since the frame of the compressed data outweighs them.
+the band for its length, and if at most a quarter of its bytes are in chunks
+(4,096 bytes, the last one shorter) that lie outside the band for their length.
+Texts and chunks under 100 bytes are not judged by ratio, since the frame of the
+compressed data outweighs them.
 
 Null and empty texts have no words and fail. Rows are independent: repeated
 rows and null ids are kept. Other columns are ignored.
@@ -21,10 +22,14 @@ from pyspark.sql import DataFrame
 
 from ledgerline.llm.words import Words, byte_table, mix, text_slices, whole_windows, window_fingerprints
 
-#: Shortest length in bytes, least and greatest ratio.
-BANDS = ((0, 0.0, float("inf")), (100, 0.35, 1.10), (400, 0.30, 0.95), (1_600, 0.25, 0.85), (8_000, 0.20, 0.80))
+#: Shortest length in bytes, least and greatest ratio. From 150 bytes on, the greatest lies
+#: between the ratios of prose and of words of random letters and digits.
+BANDS = (
+    (0, 0.0, float("inf")), (100, 0.35, 1.10), (150, 0.35, 0.94), (200, 0.35, 0.88), (300, 0.35, 0.82), (400, 0.30, 0.77),
+    (600, 0.30, 0.73), (1_200, 0.30, 0.68), (1_600, 0.25, 0.66), (4_096, 0.25, 0.62), (8_000, 0.20, 0.60),
+)
 
-CHUNK, CHUNK_BAND, ODD_CHUNKS = 4_096, (0.25, 0.85), 0.25
+CHUNK, ODD_BYTES = 4_096, 0.25
 LEVEL = 3
 
 MIN_WORDS, MAX_REPEATED = 50, 0.5
@@ -33,15 +38,17 @@ _SYMBOLS, _BREAK, _SPACE = byte_table(b"#*$%&|<>"), byte_table(b"\n"), byte_tabl
 _FIRST_BYTE = np.arange(256) & 0xC0 != 0x80
 
 
+def _in_band(text: bytes, compressor: zstandard.ZstdCompressor) -> bool:
+    _, low, high = next(band for band in reversed(BANDS) if len(text) >= band[0])
+    return low <= len(compressor.compress(text)) / max(len(text), 1) <= high
+
+
 def compression_ok(text: bytes, compressor: zstandard.ZstdCompressor) -> bool:
     """Whether the whole text and its chunks lie in their bands."""
-    ratio = len(compressor.compress(text)) / max(len(text), 1)
-    _, low, high = next(band for band in reversed(BANDS) if len(text) >= band[0])
-    if not low <= ratio <= high:
+    if not _in_band(text, compressor):
         return False
-    chunks = [text[k : k + CHUNK] for k in range(0, len(text) - CHUNK + 1, CHUNK)]
-    odd = sum(not CHUNK_BAND[0] <= len(compressor.compress(c)) / CHUNK <= CHUNK_BAND[1] for c in chunks)
-    return odd <= ODD_CHUNKS * len(chunks)
+    chunks = [text[k : k + CHUNK] for k in range(0, len(text), CHUNK)] if len(text) > CHUNK else []
+    return sum(len(c) for c in chunks if not _in_band(c, compressor)) <= ODD_BYTES * len(text)
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from ledgerline.llm import jobs, licenses, personal_data, token_counts, token_files, toxicity
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.huffman import Code, code_lengths
 from ledgerline.llm.near_duplicates import SKETCH, bag_min_hash, near_duplicates, parity_sketch
-from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.quality import LEVEL, compression_ok, judge_quality
 from ledgerline.llm.repeated_passages import remove_repeated
 from ledgerline.llm.sentence_pieces import PieceCodec, encode_texts
 
@@ -160,6 +163,19 @@ def test_quality_counts_and_bands(spark, odd_rows, no_rows):
     assert judge_quality(odd_rows).count() == len(ODD_ROWS) and judge_quality(no_rows).count() == 0
 
 
+def test_random_text_and_junk_tails_fail():
+    # Made-up junk: random bytes in base64, random words, and one character repeated.
+    rng, compressor = random.Random(8), zstandard.ZstdCompressor(level=LEVEL)
+    prose = " ".join(words_of(4_000, 9)).encode()
+    for n in (400, 1_600, 4_000, 8_000, 16_000):
+        assert compression_ok(prose[:n], compressor)
+        assert not compression_ok(base64.b64encode(rng.randbytes(n))[:n], compressor)
+        assert not compression_ok(" ".join("".join(rng.choices(string.ascii_letters + string.digits, k=7)) for _ in range(n // 8)).encode(), compressor)
+    assert not compression_ok(prose[:8_192] + b"x" * 4_095, compressor)
+    assert not compression_ok(prose[:8_192] + base64.b64encode(rng.randbytes(4_000))[:4_095], compressor)
+    assert compression_ok(prose[:8_192] + b"x" * 200, compressor)
+
+
 def test_license_phrases_and_templates(spark, odd_rows, no_rows):
     texts = {
         0: "An MIT  License, then the (Apache\nLicense) and a summit license.",
