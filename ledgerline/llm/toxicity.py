@@ -3,7 +3,8 @@
 ``1d10t``, ``i d i o t`` and ``idiiiot`` are read as a noisy channel's output:
 a Viterbi search over the letters that each written character may stand for
 finds the likeliest intended word under a character language model, and the
-restored words are scored together with the text as it stands.
+restored words are scored together with the text as it stands. In a run of single
+characters (``a m o r o n``, ``i.d.i.o.t``) the search also finds where words begin.
 
 The language model is counted over every document. The classifier (logistic
 regression on word beginnings and whole words) is fitted on at most
@@ -44,6 +45,9 @@ ORDER = 4
 #: Lengths in bytes of the word beginnings that serve as signs.
 BEGINNINGS = (3, 4, 5, 6, 8, 10)
 
+#: Letters in which a word among spaced-out ones is looked for.
+LONGEST = 24
+
 #: Documents with this score or more are rejected.
 REJECTED_FROM = 0.7
 
@@ -61,6 +65,7 @@ _FOLD[_NOT_WORD] = 32
 
 _IS_LETTER, _IS_SIGN, _IS_BLANK = byte_table(_LETTERS), byte_table(_SIGNS), byte_table(BLANKS)
 _IS_DIGIT = byte_table(b"0123456789")
+_SPACES_OUT = byte_table(BLANKS + b".-_")
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,29 +97,59 @@ def character_model(documents: DataFrame) -> np.ndarray:
 
 
 def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest word that someone disguised as written, by Viterbi search.
+    """The likeliest word or words that someone disguised as written, by Viterbi search.
 
     Each character stands for itself or for a letter of STANDS_FOR; a
-    character equal to the one before it may be a mere repetition.
+    character equal to the one before it may be a mere repetition. A blank
+    parts two words or only two letters of one.
     """
     width = SYMBOLS ** (ORDER - 1)
-    paths = {width - 1: (0.0, "")}  # the last three symbols, at first breaks
+    paths = {width - 1: (0.0, None)}  # the last three symbols, at first breaks; text as (text before, character)
     before = ""
     for c in written.lower():
+        if c == " ":
+            parted: dict[int, tuple[float, tuple | None]] = {}
+            for state, (score, text) in paths.items():
+                run = state * SYMBOLS + BREAK
+                for to, s, t in ((state, score, text), (run % width, score + float(model[run]), (text, " "))):
+                    if to not in parted or s > parted[to][0]:
+                        parted[to] = (s, t)
+            paths = parted
+            continue
         options = [(x, SUBSTITUTED) for x in STANDS_FOR.get(c, "")] or [(c, 0.0)]
-        found: dict[int, tuple[float, str]] = {}
+        found: dict[int, tuple[float, tuple | None]] = {}
         for state, (score, text) in paths.items():
             steps = [(state, score + REPEATED, text)] if c == before else []
             for x, cost in options:
                 symbol = int(_CLASS[min(ord(x), 255)])
                 run = state * SYMBOLS + symbol
-                steps.append((run % width, score + cost + float(model[run]), text + x))
+                steps.append((run % width, score + cost + float(model[run]), (text, x)))
             for to, s, t in steps:
                 if to not in found or s > found[to][0]:
                     found[to] = (s, t)
         paths, before = found, c
-    ends = ((s + float(model[state * SYMBOLS + BREAK]), t) for state, (s, t) in paths.items())
-    return max(ends)[1]
+    last = max(paths, key=lambda state: paths[state][0] + float(model[state * SYMBOLS + BREAK]))
+    text, found = paths[last][1], []
+    while text:
+        text, x = text
+        found.append(x)
+    return "".join(reversed(found))
+
+
+def restore_spaced(written: str, model: np.ndarray) -> str:
+    """The likeliest words of single characters with blanks between them.
+
+    "a" and "I" are easily taken for the first letter of the next word. So where
+    a word starts with one of them, the word that starts after it is added.
+    """
+    words = restore(written, model).split()
+    letters, at, added = "".join(words), 0, []
+    for word in words:
+        rest = letters[at + 1 : at + 1 + LONGEST]
+        if word[0] in "ai" and rest:
+            added += restore(" ".join(rest), model).split()[:1]
+        at += len(word)
+    return " ".join(words + added)
 
 
 def disguised(texts: list[bytes]) -> list[tuple[int, str]]:
@@ -122,7 +157,8 @@ def disguised(texts: list[bytes]) -> list[tuple[int, str]]:
 
     These are words with a sign before a letter or a digit after one, words
     with a letter three times in a row, and runs of three or more single
-    characters with blanks between them.
+    characters with blanks, dots, hyphens or underscores between them. Such a
+    run is given with one blank between its characters.
     """
     words = Words(texts)
     data, n = words.data, len(words.data)
@@ -137,14 +173,15 @@ def disguised(texts: list[bytes]) -> list[tuple[int, str]]:
     raw = data.tobytes()
     found = [(int(words.text[k]), raw[words.start[k] : words.end[k]].decode(errors="replace")) for k in picked]
 
-    single = np.zeros(len(words) + 2, bool)
-    single[1:-1] = (words.end - words.start == 1) & (letter | sign)[words.start]
+    parts = Words(texts, _SPACES_OUT)
+    single = np.zeros(len(parts) + 2, bool)
+    single[1:-1] = (parts.end - parts.start == 1) & (letter | sign)[parts.start]
     edges = np.flatnonzero(single[1:] != single[:-1])
     for a, b in zip(edges[::2], edges[1::2], strict=True):
-        for of in np.unique(words.text[a:b]) if b - a >= 3 else ():
-            own = np.arange(a, b)[words.text[a:b] == of]
+        for of in np.unique(parts.text[a:b]) if b - a >= 3 else ():
+            own = np.arange(a, b)[parts.text[a:b] == of]
             if len(own) >= 3:
-                found.append((int(of), data[words.start[own]].tobytes().decode()))
+                found.append((int(of), " ".join(data[parts.start[own]].tobytes().decode())))
     return [(k, w.strip(".,;:!?\"'()[]{}*#%&<>-_")) for k, w in found]
 
 
@@ -161,7 +198,7 @@ class Signs:
         if written not in self.known:
             if len(self.known) >= self.MOST:
                 self.known.clear()
-            self.known[written] = restore(written, self.model).encode()
+            self.known[written] = (restore_spaced if " " in written else restore)(written, self.model).encode()
         return self.known[written]
 
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -364,6 +364,8 @@ def test_disguised_words_are_restored_and_scored(spark, odd_rows, no_rows):
     signs = toxicity.Signs(model.characters)
     scores = model.scores(signs, [b"what an idiot", b"what an 1d10t", b"what an i d i o t", b"what a friend", b""])
     assert (scores[:3] >= toxicity.REJECTED_FROM).all() and (scores[3:] < toxicity.REJECTED_FROM).all()
+    spaced = [b"I i d i o t", b"a i d i o t", b"you i d i o t i d i o t", b"what an i.d.i.o.t", b"i-d-i-o-t", b"you i_d_i_o_t"]
+    assert (model.scores(signs, spaced) >= toxicity.REJECTED_FROM).all() and model.scores(signs, [b"what a f r i e n d"])[0] < toxicity.REJECTED_FROM
     assert toxicity.score_toxicity(odd_rows, model).count() == len(ODD_ROWS)
     assert toxicity.keep_accepted(odd_rows, model).columns == odd_rows.columns
     empty = toxicity.fit_toxicity(no_rows, labels)
