@@ -3,8 +3,8 @@
 Words are lower-cased and typed: a number, a name (a capitalised word inside a
 sentence) and a unit after a number each become a placeholder. Documents and
 items that share a run of eight such words are joined on its fingerprint. Along
-each alignment the replaced words must correspond one to one: wherever the item
-repeats a value, the document repeats its own value.
+each alignment, wherever the item repeats a value, the document must repeat its
+own value. Different values of the item may have become the same one.
 
 An item is found in a document if such alignments cover at least half of the
 item's words. Items of fewer than eight words count as one run. Null or
@@ -112,9 +112,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.struct("item_at", "width"))).alias("runs"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
     )
-    one_to_one = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
+    one_value_each = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
     words = F.flatten(F.transform("runs", lambda r: F.sequence(r["item_at"], r["item_at"] + r["width"] - 1)))
-    covered = lines.where(one_to_one).select("id", "item_id", "item_words", F.array_distinct(words).alias("words"))
+    covered = lines.where(one_value_each).select("id", "item_id", "item_words", F.array_distinct(words).alias("words"))
     covered = covered.groupBy("id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("n"), F.max("item_words").alias("item_words"))
     share = F.col("n") / F.col("item_words")
     return covered.where(share >= COVERED).select(F.col("id").alias("doc_id"), "item_id", F.least(share, F.lit(1.0)).alias("covered"))

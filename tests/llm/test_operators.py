@@ -351,6 +351,13 @@ def test_benchmark_items_with_other_values(spark, odd_rows, no_rows):
     assert benchmark_matches(no_rows, items).count() == 0 and benchmark_matches(odd_rows, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_whose_new_values_coincide(spark):
+    item = "On the market we bought 5 apples and 7 pears for our old neighbour."
+    texts = [item.replace("5", "6").replace("7", "6"), item.replace("5", "8").replace("7", "9")]
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert set(rows(benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), items))) == {0, 1}
+
+
 # --- Toxicity --------------------------------------------------------------
 
 
