@@ -1,8 +1,12 @@
 """Benchmark items in documents, even with other numbers, names or units.
 
-Words are lower-cased and typed: a number, a name (a capitalised word inside a
-sentence) and a unit after a number each become a placeholder. Documents and
-items that share a run of eight such words are joined on its fingerprint. Along
+Case is folded, and words are read in three ways: as they stand, so that copies
+in capitals or small letters are found; typed, where a number, a name (a
+capitalised word inside a sentence) and a unit after a number each become a
+placeholder; and typed with every capitalised word as a name, since names also
+begin sentences. The last is used for runs of eight words of which at least half
+are no placeholders. Documents and items that share a run of eight words read in
+the same way are joined on its fingerprint. Along
 each alignment, wherever the item repeats a value, the document must repeat its
 own value. Different values of the item may have become the same one.
 
@@ -16,6 +20,7 @@ give no rows. Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,9 @@ from ledgerline.session import materialize
 RUN = 8
 COVERED = 0.5
 
+#: The reading of words in which every capitalised one is a name.
+ALL_NAMES = 2
+
 #: Units of measure and money that may stand after a number.
 UNITS = """
 mm cm m km inch inches foot feet yard yards mile miles metre metres meter meters kilometre kilometres kilometer kilometers
@@ -39,20 +47,18 @@ cent cents dollar dollars euro euros percent degree degrees
 """.split()
 
 _NOT_WORD = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
-_FOLD = np.arange(256)
-_FOLD[65:91] += 32
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _DIGIT, _UPPER, _BLANK = byte_table(b"0123456789"), byte_table(bytes(range(65, 91))), byte_table(BLANKS)
 _ENDS_SENTENCE = byte_table(b".!?:\n\"")
-_UNIT_PRINTS = np.sort(Words([" ".join(UNITS).encode()], _NOT_WORD).fingerprints(_FOLD))
+_UNIT_PRINTS = np.sort(Words([" ".join(UNITS).encode()], _NOT_WORD).fingerprints())
 
 
-def typed_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, their fingerprints as written (but for case), and with placeholders."""
+def typed_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, their fingerprints but for case, with placeholders, and with every capitalised word as a name."""
     words = Words(texts, _NOT_WORD)
-    written = words.fingerprints(_FOLD)
+    written = Words([t.decode().casefold().encode() for t in texts], _NOT_WORD).fingerprints()  # folding parts or joins no words
     if not len(words):
-        return words, written, written
+        return words, written, written, written
     data = words.data
     typed = written.copy()
     number = _DIGIT[data[words.start]]
@@ -60,35 +66,42 @@ def typed_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
     unit[1:] = number[:-1] & np.isin(written[1:], _UNIT_PRINTS) & (words.text[1:] == words.text[:-1])
     solid = np.maximum.accumulate(np.where(~_BLANK[data] | (data == 10), np.arange(len(data)), 0))
     before = data[solid[np.maximum(words.start - 1, 0)]]
-    name = _UPPER[data[words.start]] & ~_ENDS_SENTENCE[before] & (words.start > 0)
-    typed[name], typed[number], typed[unit] = _NAME, _NUMBER, _UNIT
-    return words, written, typed
+    capital = _UPPER[data[words.start]]
+    typed[capital & ~_ENDS_SENTENCE[before] & (words.start > 0)] = _NAME
+    typed[number], typed[unit] = _NUMBER, _UNIT
+    return words, written, typed, np.where(capital & ~unit, _NAME, typed)
 
 
 def _runs(widths: list[int], wanted: np.ndarray | None, id_column: str):
-    """Rows (id, n_words, at, width, run, slots) for each run of words; wanted leaves out runs that surely match nothing."""
+    """Rows (id, n_words, at, width, reading, run, slots) for each run of words; wanted leaves out runs that surely match nothing."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch):
-                words, written, typed = typed_words(texts)
-                slot = typed <= _UNIT
-                for width in widths:
+                words, *readings = typed_words(texts)
+                written = readings[0]
+                for (reading, prints), width in product(enumerate(readings), widths):
+                    if reading == ALL_NAMES and width < RUN:
+                        continue
                     at = whole_windows(words, width)
                     if wanted is None:  # an item shorter than RUN is one run
                         at = at[(words.counts[words.text[at]] == width) | (width == RUN)]
-                    run = window_fingerprints(typed, width)[at].view(np.int64) if len(at) else np.zeros(0, np.int64)
+                    run = window_fingerprints(prints, width)[at].view(np.int64) if len(at) else np.zeros(0, np.int64)
                     if wanted is not None:
                         keep = may_contain(wanted, run)
                         at, run = at[keep], run[keep]
                     spots = at[:, None] + np.arange(width)
-                    has = slot[spots] if len(at) else np.zeros((0, width), bool)
+                    has = prints[spots] <= _UNIT if len(at) else np.zeros((0, width), bool)
+                    if reading == ALL_NAMES:
+                        keep = 2 * has.sum(1) <= width
+                        at, run, spots, has = at[keep], run[keep], spots[keep], has[keep]
                     text = words.text[at]
                     yield pa.record_batch({
                         "id": batch.column(id_column).cast(pa.int64()).take(pa.array(first + text)),
                         "n_words": pa.array(words.counts[text]),
                         "at": pa.array(at - words.first[text]),
                         "width": pa.array(np.full(len(at), width)),
+                        "reading": pa.array(np.full(len(at), reading)),
                         "run": pa.array(run),
                         "slots": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], has.sum(1).cumsum()]), pa.int32()), pa.array(written[spots[has]].view(np.int64))),
                     })
@@ -96,7 +109,7 @@ def _runs(widths: list[int], wanted: np.ndarray | None, id_column: str):
     return runs
 
 
-_RUN_ROW = "id bigint, n_words bigint, at bigint, width bigint, run bigint, slots array<bigint>"
+_RUN_ROW = "id bigint, n_words bigint, at bigint, width bigint, reading bigint, run bigint, slots array<bigint>"
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -107,8 +120,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = key_filter(item_runs, "run")
     found = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs(widths, wanted, "doc_id"), _RUN_ROW)
     theirs = item_runs.withColumnsRenamed({"id": "item_id", "n_words": "item_words", "at": "item_at", "slots": "item_slots"})
-    joined = found.select("id", "at", "width", "run", "slots").join(theirs, ["run", "width"])
-    lines = joined.groupBy("id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("line")).agg(
+    joined = found.select("id", "at", "width", "reading", "run", "slots").join(theirs, ["run", "width", "reading"])
+    lines = joined.groupBy("id", "item_id", "item_words", "reading", (F.col("at") - F.col("item_at")).alias("line")).agg(
         F.array_sort(F.collect_set(F.struct("item_at", "width"))).alias("runs"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
     )

@@ -358,6 +358,15 @@ def test_benchmark_items_whose_new_values_coincide(spark):
     assert set(rows(benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), items))) == {0, 1}
 
 
+def test_benchmark_items_in_another_case_or_with_names_first(spark):
+    german = "Der Händler verkauft auf dem Markt in der Straße am Fluss Äpfel und Birnen an Kinder."
+    names = "Tom has 5 apples. Sue has 7 pears."
+    texts = [german.upper(), german.lower(), "Ann has 6 apples. Bob has 9 pears.", "Ann has 6 apples. Bob sold 9 pears."]
+    items = spark.createDataFrame([(1, german), (2, names)], "item_id int, text string")
+    got = benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), items).select("doc_id", "item_id").collect()
+    assert {tuple(r) for r in got} == {(0, 1), (1, 1), (2, 2)}
+
+
 # --- Toxicity --------------------------------------------------------------
 
 
