@@ -1,12 +1,14 @@
 """License notices in documents, by an exact set-similarity join with templates.
 
-A line of text matches a template if it holds at least 80 % of the template's
-different words. Words of the templates are ordered by how often they occur in
-all documents, the rarest first. A matching line must hold one of a template's
-first few words in this order (all but the needed number, and one more), so only
-lines with such a word are joined (prefix filter). Pairs are dropped if the line
-is too short (length filter) or if the template has too few words left from the
-first shared one on (positional filter); the others are compared in full. The
+A block of words matches a template if it holds at least 80 % of the template's
+different words. Blocks may run over line breaks, since notices are mostly wrapped.
+Words of the templates are ordered by how often they occur in all documents, the
+rarest first. A matching block must hold one of a template's first few words in
+this order (all but the needed number, and one more), so only the words around such
+a word, as many on each side as a notice can have, are joined (prefix filter).
+Pairs are dropped if the block has too few different words (length filter) or if the
+template has too few words left from the first shared one on (positional filter);
+the others are compared in full. The
 templates' words are part of the plan, so templates should number in the
 hundreds; documents are never collected.
 
@@ -72,25 +74,32 @@ def template_table(spark: SparkSession) -> DataFrame:
 
 
 def _prefixes(documents: DataFrame, templates: DataFrame) -> DataFrame:
-    """(word, at, template, label, needed, words) for the words of each template of which a match must hold one."""
-    sets = templates.select("template", "label", _word_set(F.col("text")).alias("words")).where(F.size("words") > 0)
+    """(word, at, template, label, reach, needed, template_words) for the words of each template of which a match must hold one."""
+    reach = F.ceil(_n_words("text") / CONTAINED).cast("int") - 1  # a notice may have other words between the template's
+    sets = templates.select("template", "label", reach.alias("reach"), _word_set(F.col("text")).alias("words")).where(F.size("words") > 0)
     words = [r["word"] for r in sets.select(F.explode("words").alias("word")).distinct().collect()]
     seen = documents.select(F.explode(F.filter(_split(F.col("text")), lambda w: w.isin(words))).alias("word")).groupBy("word").agg(F.count("word").alias("n"))
-    ranked = sets.select("template", "label", "words", F.explode("words").alias("word")).join(seen, "word", "left")
-    ordered = ranked.groupBy("template", "label", "words").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("order"))
+    ranked = sets.select("template", "label", "reach", "words", F.explode("words").alias("word")).join(seen, "word", "left")
+    ordered = ranked.groupBy("template", "label", "reach", "words").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("order"))
     needed = F.ceil(F.size("words") * CONTAINED - 1e-9).cast("int")
-    first = ordered.select("template", "label", "words", needed.alias("needed"), F.posexplode("order").alias("at", "item"))
-    return materialize(first.where(F.col("at") <= F.size("words") - F.col("needed")).select("item.word", "at", "template", "label", "needed", F.col("words").alias("template_words")))
-
-
-def _matching_lines(texts: DataFrame, prefixes: DataFrame, rare: list[str]) -> DataFrame:
-    """(row, line, template, label, contained) for every line of texts (row, text) that holds enough of a template."""
-    lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line", "text")).select("row", "line", _word_set(F.col("text")).alias("words"))
-    pairs = lines.select("row", "line", "words", F.explode("words").alias("word")).where(F.col("word").isin(rare)).join(prefixes, "word")
+    first = ordered.select("template", "label", "reach", "words", needed.alias("needed"), F.posexplode("order").alias("at", "item"))
+    return materialize(first.where(F.col("at") <= F.size("words") - F.col("needed")).select("item.word", "at", "template", "label", "reach", "needed", F.col("words").alias("template_words")))
+
+
+def _matching_blocks(texts: DataFrame, prefixes: DataFrame, rare: list[str]) -> DataFrame:
+    """(row, template, label, contained) for every template of which a block of texts (row, text) holds enough."""
+    most = prefixes.agg(F.coalesce(F.max("reach"), F.lit(0))).first()[0]
+    words = texts.select("row", F.filter(_split(F.col("text")), lambda w: w != "").alias("words"))
+    spots = F.filter(F.transform("words", lambda w, k: F.when(w.isin(rare), k)), lambda k: k.isNotNull())
+    first = lambda k: F.greatest(k - most, F.lit(0))
+    around = F.transform(spots, lambda k: F.struct(F.get("words", k).alias("word"), (k - first(k)).alias("before"), F.slice("words", first(k) + 1, k - first(k) + 1 + most).alias("around")))
+    pairs = words.select("row", F.explode(around).alias("spot")).select("row", "spot.*").join(F.broadcast(prefixes), "word")
+    start = F.greatest(F.col("before") - F.col("reach"), F.lit(0))
+    pairs = pairs.withColumn("words", F.array_distinct(F.slice("around", start + 1, F.col("before") - start + 1 + F.col("reach"))))
     left = F.size("template_words") - F.col("at")
     pairs = pairs.where((F.size("words") >= F.col("needed")) & (left >= F.col("needed")))
     shared = F.size(F.array_intersect("words", "template_words"))
-    found = pairs.where(shared >= F.col("needed")).select("row", "line", "template", "label", (shared / F.size("template_words")).alias("contained"))
+    found = pairs.where(shared >= F.col("needed")).select("row", "template", "label", (shared / F.size("template_words")).alias("contained"))
     return found.distinct()
 
 
@@ -127,7 +136,7 @@ def find_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
         F.when(some, _n_words(F.regexp_extract("text", f"(?s)^(.*){every}", 1))).alias("last_word"),
         F.array_compact(F.array(*labels)).alias("base_labels"),
     )
-    matches = _matching_lines(kept.where("text is not null"), prefixes, rare).groupBy("row").agg(F.collect_set("label").alias("found"), F.max("contained").alias("contained"))
+    matches = _matching_blocks(kept.where("text is not null"), prefixes, rare).groupBy("row").agg(F.collect_set("label").alias("found"), F.max("contained").alias("contained"))
     joined = lambda x: F.array_join(F.array_sort(F.array_distinct(x)), ",")
     return base.join(matches, "row", "left").select(
         "doc_id",

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import textwrap
 import zlib
 from collections import Counter
 
@@ -193,6 +194,15 @@ def test_license_phrases_and_templates(spark, odd_rows, no_rows):
     assert licenses.find_licenses(no_rows, licenses.template_table(spark)).count() == 0
 
 
+def test_license_notices_over_several_lines(spark):
+    notices = {k: (label, text) for k, (label, text) in enumerate(licenses.TEMPLATES) if len(text) > 80}
+    texts = [(k, "Some words before.\n\n# " + "\n# ".join(textwrap.wrap(text, 78)) + "\n\nand after") for k, (_, text) in notices.items()]
+    texts.append((-1, " and ".join(f"{word} {' '.join(words_of(40, k))}" for k, word in enumerate(licenses.TEMPLATES[1][1].split()))))
+    got = rows(licenses.find_licenses(spark.createDataFrame(texts, "doc_id int, text string"), licenses.template_table(spark)))
+    assert all(label in got[k][5].split(",") and got[k][6] == 1.0 for k, (label, _) in notices.items())
+    assert got[-1][5] == ""
+
+
 @pytest.mark.parametrize("window", [1, 2, 5, 9, 35])
 def test_repeated_passages_equal_brute_force(spark, window):
     rng = random.Random(window)
