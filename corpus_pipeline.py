@@ -18,7 +18,10 @@ from ledgerline.llm import jobs, personal_data, toxicity
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.sentence_pieces import encode_texts
-from ledgerline.session import run_dir
+from ledgerline.session import materialize, run_dir
+
+#: Column that tells apart different texts under one id while copies are dropped.
+ROW_KEY = "_row_key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,11 +33,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates: that with the smallest id; of rows with the same id and text, one.
 
+    Different texts under one id are judged each for itself, and go before copies whose id is their own.
     Rows with a null id are compared with each other only for equal texts.
     """
-    classes = near_duplicates(docs)
-    copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    text = F.xxhash64("text")
+    shared = materialize(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("x"), F.max(text).alias("y")).where("x <> y").select("doc_id"))
+    if shared.isEmpty():
+        keyed = docs.withColumn(ROW_KEY, F.col("doc_id").cast("bigint"))
+    else:
+        above = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)  # beyond usual ids
+        marked = docs.join(shared.withColumn(ROW_KEY, F.lit(True)), "doc_id", "left")
+        keyed = marked.withColumn(ROW_KEY, F.when(F.col(ROW_KEY), above).otherwise(F.col("doc_id").cast("bigint")))
+    classes = near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return keyed.join(copies, ROW_KEY, "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

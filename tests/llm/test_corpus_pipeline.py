@@ -29,6 +29,13 @@ def test_stages_keep_columns_and_take_odd_rows(spark, small):
         assert corpus_pipeline.STAGES[-1][1](spark, docs, small).count() == len(kept)
 
 
+def test_a_text_stays_where_another_under_its_id_is_a_copy(spark, small):
+    one, two, three = (" ".join(f"{word}{k}" for k in range(40)) for word in ("one", "two", "three"))
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, three), (4, three), (4, two)], "doc_id int, text string")
+    kept = [r["text"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, small).collect()]
+    assert sorted(kept) == sorted([one, two, three])
+
+
 def test_run_over_a_folder(spark, small):
     result = corpus_pipeline.run(spark, small)
     n = spark.read.parquet(f"{small}/documents.parquet").count()
