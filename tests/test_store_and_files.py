@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.schema import SALES_COLUMNS, SALES_SCHEMA
 from ledgerline.sources.csv_files import export_sales_csv
@@ -162,6 +163,20 @@ def test_streaming_intake_appends_each_row_once_across_restarts(spark, odd, scra
     assert got.count() == want.count() == got.select(*key).distinct().count()
 
 
+def test_compaction_spreads_a_large_month(spark, odd, scratch):
+    undated = read_order_lines(spark, odd).withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
+    store = SalesStore.create(spark, f"{scratch}/spread")
+    store.append(undated)
+    before = _multiset(store.scan())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        load_id, _ = store.compact(rows_per_file=max(1, len(before) // 6))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = {name.split("-")[1] for _, _, names in os.walk(f"{store.data_path}/load_id={load_id}") for name in names if name.startswith("part-")}
+    assert len(tasks) > 1 and _multiset(store.scan()) == before
+
+
 def test_compaction_keeps_rows_and_bounds_loads(spark, odd, scratch):
     sales = read_order_lines(spark, odd)
     store = SalesStore.create(spark, f"{scratch}/compact")
