@@ -25,9 +25,18 @@ from ledgerline.llm.words import Words, byte_table, mix, text_slices, whole_wind
 #: Shortest length in bytes, least and greatest ratio. From 150 bytes on, the greatest lies
 #: between the ratios of prose and of words of random letters and digits.
 BANDS = (
-    (0, 0.0, float("inf")), (100, 0.35, 1.10), (150, 0.35, 0.94), (200, 0.35, 0.88), (300, 0.35, 0.82), (400, 0.30, 0.77),
-    (600, 0.30, 0.73), (1_200, 0.30, 0.68), (1_600, 0.25, 0.66), (4_096, 0.25, 0.62), (8_000, 0.20, 0.60),
-)
+    (0, 0.0, float("inf")),
+    (100, 0.35, 1.10),
+    (150, 0.35, 0.94),
+    (200, 0.35, 0.88),
+    (300, 0.35, 0.82),
+    (400, 0.30, 0.77),
+    (600, 0.30, 0.73),
+    (1_200, 0.30, 0.68),
+    (1_600, 0.25, 0.66),
+    (4_096, 0.25, 0.62),
+    (8_000, 0.20, 0.60),
+)
 
 CHUNK, ODD_BYTES = 4_096, 0.25
 LEVEL = 3
