@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of tables: each takes (spark, folder).
 
 The folder holds ``documents.parquet`` (doc_id, text, ...), ``labels.parquet``
-(doc_id, toxic, ...) and ``benchmark.parquet`` (item_id, text). Every job reads
-all rows and whole texts. Tokenizer files lie in the folder that the environment
+(doc_id, toxic, ...), ``benchmark.parquet`` (item_id, text) and ``pages.parquet``
+(page_id, url, html). Every job reads all rows and whole texts. Tokenizer files lie in the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -19,6 +19,7 @@ from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.repeated_passages import remove_repeated
 from ledgerline.llm.sentence_pieces import encode_texts
+from ledgerline.llm.web_archives import archive_pages
 
 #: Files of public tokenizers that the jobs use.
 PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
@@ -107,3 +108,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names or quotes."""
     return licenses.find_licenses(_table(spark, folder, "documents"), licenses.template_table(spark))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read these back, and tell how each page was stored."""
+    return archive_pages(_table(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to")
