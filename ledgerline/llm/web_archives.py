@@ -39,6 +39,13 @@ LINE, GAP = "\r\n", "\r\n\r\n"
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r?$", re.I | re.M)
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """Write a table that is mostly small, so that joins know its size: they send it around if it is, and shuffle otherwise."""
+    path = run_dir(table.sparkSession, "web-archive-keys")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
@@ -54,9 +61,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     pages = pages.select("page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("size", F.octet_length("html")).withColumn("digest", F.sha1(F.col("html").cast("binary")))
     same = pages.where(F.col("size") >= REVISIT_FROM).groupBy("digest").agg(F.count("digest").alias("n"), F.max("page_id").alias("kept"))
-    same = materialize(same.where("n > 1 and kept is not null").select("digest", "kept"))
-
-    # Only digests found twice are joined, so pages are shuffled only where these are too many to send around.
+    same = _small(same.where("n > 1 and kept is not null").select("digest", "kept"))
     pages = pages.join(same, "digest", "left")
     again = (F.col("size") >= REVISIT_FROM) & F.col("kept").isNotNull() & ~F.col("kept").eqNullSafe(F.col("page_id"))
     http = _headers("HTTP/1.1 200 OK", ("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("size")))
@@ -210,11 +215,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     parts = parts.join(_entries(found), ["file", "block"], "left")
     parts = parts.withColumn("before", F.last("last", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
     parts = parts.withColumn("cut", ~F.lead(F.coalesce(F.col("entry") == F.col("start"), F.lit(False)), 1, True).over(in_file))
-    pieces = materialize(parts.mapInArrow(_pieces, "file string, block bigint, at bigint, owner bigint"))
+    pieces = _small(parts.mapInArrow(_pieces, "file string, block bigint, at bigint, owner bigint"))
+    if pieces.isEmpty():  # no record holds a mark
+        return _parsed(texts.select("file", F.col("text").cast("string").alias("record")).where("record <> ''"))
 
-    placed = texts.mapInArrow(_place, "file string, block bigint, text binary, at bigint").join(pieces, ["file", "block", "at"], "left")
-    whole = placed.where("owner is null").select("file", F.col("text").cast("string").alias("record"))
-    shared = placed.where("owner is not null").groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("block", "at", F.col("text").cast("string").alias("text")))).alias("texts"))
+    placed = texts.mapInArrow(_place, "file string, block bigint, text binary, at bigint")
+    whole = placed.join(pieces, ["file", "block", "at"], "left_anti").select("file", F.col("text").cast("string").alias("record"))
+    shared = placed.join(pieces, ["file", "block", "at"]).groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("block", "at", F.col("text").cast("string").alias("text")))).alias("texts"))
     records = whole.union(shared.select("file", F.concat_ws(MARK.decode(), F.col("texts.text")))).where("record <> ''")
     return _parsed(records)
 
