@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together until they have this many bytes.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: Bytes between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\v\f\r"
@@ -49,19 +49,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Powers:
-    """Powers of an odd base modulo 2**64 and of its inverse, grown on demand."""
+    """Powers of an odd base modulo 2**64 and of its inverse, grown on demand.
+
+    What a single very long text needs beyond ``KEPT`` is let go after use.
+    """
+
+    KEPT = 2 * SLICE_BYTES
 
     def __init__(self, base: int) -> None:
         self.base, self.inverse = base, pow(base, -1, 1 << 64)
         self.up = self.down = np.ones(1, np.uint64)
 
     def take(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        while len(self.up) < n:
-            step_up = np.uint64(pow(self.base, len(self.up), 1 << 64))
-            step_down = np.uint64(pow(self.inverse, len(self.down), 1 << 64))
-            self.up = np.concatenate([self.up, self.up * step_up])
-            self.down = np.concatenate([self.down, self.down * step_down])
-        return self.up[:n], self.down[:n]
+        up, down = self.up, self.down
+        while len(up) < n:
+            step_up, step_down = (np.uint64(pow(x, len(up), 1 << 64)) for x in (self.base, self.inverse))
+            up, down = np.concatenate([up, up * step_up]), np.concatenate([down, down * step_down])
+            if len(up) <= self.KEPT:
+                self.up, self.down = up, down
+        return up[:n], down[:n]
 
 
 _BYTES, _WORDS = Powers(0xD1342543DE82EF95), Powers(0xAF251AF3B0F025B5)
