@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
     approximate,
+    baskets,
     browse,
+    cohorts,
     customers,
     forecast,
     intake,
@@ -273,6 +275,18 @@ def request_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return request_plans.request_kpis(read_table(spark, folder, "slice_requests"), _sales(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(_default_slice(spark, folder)[1])
+
+
+def customer_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.customer_directory(_default_slice(spark, folder)[1])
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_retention(_default_slice(spark, folder)[1])
+
+
 def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return reports.as_records(reports.dashboard(_default_slice(spark, folder)[1]))
 
