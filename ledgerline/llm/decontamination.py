@@ -4,8 +4,8 @@ Case is folded, and words are read in three ways: as they stand, so that copies
 in capitals or small letters are found; typed, where a number, a name (a
 capitalised word inside a sentence) and a unit after a number each become a
 placeholder; and typed with every capitalised word as a name, since names also
-begin sentences. The last is used for runs of eight words of which at least half
-are no placeholders. Documents and items that share a run of eight words read in
+begin sentences. The last is used for runs of eight words only. At least half of a
+run's words must be no placeholders, so numbers alone never match others. Documents and items that share a run of eight words read in
 the same way are joined on its fingerprint. Along
 each alignment, wherever the item repeats a value, the document must repeat its
 own value. Different values of the item may have become the same one.
@@ -92,9 +92,8 @@ def _runs(widths: list[int], wanted: np.ndarray | None, id_column: str):
                         at, run = at[keep], run[keep]
                     spots = at[:, None] + np.arange(width)
                     has = prints[spots] <= _UNIT if len(at) else np.zeros((0, width), bool)
-                    if reading == ALL_NAMES:
-                        keep = 2 * has.sum(1) <= width
-                        at, run, spots, has = at[keep], run[keep], spots[keep], has[keep]
+                    keep = 2 * has.sum(1) <= width
+                    at, run, spots, has = at[keep], run[keep], spots[keep], has[keep]
                     text = words.text[at]
                     yield pa.record_batch({
                         "id": batch.column(id_column).cast(pa.int64()).take(pa.array(first + text)),

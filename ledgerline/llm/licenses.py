@@ -1,7 +1,9 @@
 """License notices in documents, by an exact set-similarity join with templates.
 
 A block of words matches a template if it holds at least 80 % of the template's
-different words. Blocks may run over line breaks, since notices are mostly wrapped.
+different words, and all of these that name the license. A block is as long as the
+template with a quarter of other words added. Blocks may run over line breaks, since
+notices are mostly wrapped.
 Words of the templates are ordered by how often they occur in all documents, the
 rarest first. A matching block must hold one of a template's first few words in
 this order (all but the needed number, and one more), so only the words around such
@@ -47,6 +49,9 @@ TEMPLATES = (
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 )
 
+#: Words that tell one license from another.
+NAMES = ("apache", "attribution", "by", "cc", "commons", "creative", "general", "gnu", "lesser", "mit", "mozilla")
+
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
@@ -95,12 +100,17 @@ def _matching_blocks(texts: DataFrame, prefixes: DataFrame, rare: list[str]) ->
     around = F.transform(spots, lambda k: F.struct(F.get("words", k).alias("word"), (k - first(k)).alias("before"), F.slice("words", first(k) + 1, k - first(k) + 1 + most).alias("around")))
     pairs = words.select("row", F.explode(around).alias("spot")).select("row", "spot.*").join(F.broadcast(prefixes), "word")
     start = F.greatest(F.col("before") - F.col("reach"), F.lit(0))
-    pairs = pairs.withColumn("words", F.array_distinct(F.slice("around", start + 1, F.col("before") - start + 1 + F.col("reach"))))
+    pairs = pairs.withColumn("near", F.slice("around", start + 1, F.col("before") - start + 1 + F.col("reach"))).withColumn("words", F.array_distinct("near"))
     left = F.size("template_words") - F.col("at")
     pairs = pairs.where((F.size("words") >= F.col("needed")) & (left >= F.col("needed")))
-    shared = F.size(F.array_intersect("words", "template_words"))
-    found = pairs.where(shared >= F.col("needed")).select("row", "template", "label", (shared / F.size("template_words")).alias("contained"))
-    return found.distinct()
+    shared = lambda block: F.size(F.array_intersect(block, F.col("template_words")))
+    pairs = pairs.where(shared(F.col("words")) >= F.col("needed"))
+    # The words around are up to twice as many as a notice has: slide a block of its length over them.
+    length, names = F.col("reach") + 1, F.array_intersect("template_words", F.array(*map(F.lit, NAMES)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("reach"), F.lit(1)))
+    held = lambda k: F.when(F.size(F.array_except(names, F.slice("near", k, length))) == 0, shared(F.slice("near", k, length)))
+    pairs = pairs.withColumn("shared", F.array_max(F.transform(starts, held))).where("shared >= needed")
+    return pairs.select("row", "template", "label", (F.col("shared") / F.size("template_words")).alias("contained")).distinct()
 
 
 def find_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
