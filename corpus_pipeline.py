@@ -20,7 +20,7 @@ from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.sentence_pieces import encode_texts
 from ledgerline.session import materialize, run_dir
 
-#: Column that tells apart different texts under one id while copies are dropped.
+#: Column that tells apart different texts under one id.
 ROW_KEY = "_row_key"
 
 
@@ -50,9 +50,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_matches(docs, spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no benchmark item. Each text is judged for itself, whatever other rows share its id."""
+    keyed = docs.withColumn(ROW_KEY, F.xxhash64("text"))
+    leaks = benchmark_matches(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")))
+    return keyed.join(leaks.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
