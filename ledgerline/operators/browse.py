@@ -7,6 +7,8 @@ column, so that the order is total and pages never overlap or shift.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ PAGE_SIZE = 50
 SEARCH_LIMIT = 50
 # Columns a search term is matched against.
 SEARCH_COLUMNS: tuple[str, ...] = ("order_id", "customer_name", "product_name")
-# Terms compiled into one scan as literal patterns.
+# Terms that one projection tests as literal patterns.
 INLINE_TERMS = 500
 
 
@@ -63,23 +65,15 @@ def _term_patterns(terms: DataFrame) -> DataFrame:
     )
 
 
-def _matches_inline(folded: DataFrame, patterns: list) -> DataFrame:
-    """Tag each line with the ids of the terms it matches, one literal LIKE per term.
-
-    Literal patterns are compiled once and ``%text%`` becomes a plain
-    substring test, so this is one vectorised pass over the store.
-    """
-    tags = []
-    for term_id, pattern in patterns:
-        cond = None
-        for c in SEARCH_COLUMNS:
-            m = F.col(f"_f_{c}").like(pattern)
-            cond = m if cond is None else (cond | m)
-        tags.append(F.when(cond, F.lit(term_id)))
-    if not tags:
-        return folded.select(*SALES_COLUMNS, F.lit(None).cast("bigint").alias("term_id")).where(F.lit(False))
-    hits = F.filter(F.array(*tags), lambda x: x.isNotNull())
-    return folded.select(*SALES_COLUMNS, F.explode(hits).alias("term_id"))
+def _matching_values(sales: DataFrame, column: str, patterns: list[tuple[int, str]], inline_terms: int) -> DataFrame:
+    """Each distinct value of a column that some term matches, with the ids of these terms as ``_<column>``."""
+    values = sales.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_folded", ascii_lower(F.col(column)))
+    parts = []
+    for at in range(0, len(patterns), inline_terms):
+        tags = [F.when(F.col("_folded").like(pattern), F.lit(term_id)) for term_id, pattern in patterns[at : at + inline_terms]]
+        parts.append(values.select(column, F.array_compact(F.array(*tags)).alias("_ids")))
+    found = reduce(DataFrame.unionByName, parts)
+    return found.groupBy(column).agg(F.flatten(F.collect_list("_ids")).alias(f"_{column}")).where(F.size(f"_{column}") > 0)
 
 
 def search_sales(
@@ -91,29 +85,22 @@ def search_sales(
     """Up to ``limit`` lines per search term whose id, customer or product contains it.
 
     ``%`` and ``_`` are wildcards, a backslash is literal, and only ASCII
-    letters ignore case. Blank terms match nothing. Terms are compiled into
-    the scan as literal patterns, ``inline_terms`` at a time: a small term
-    log is one pass over the store, a large one is one pass per chunk of
-    terms, and terms reach the driver a chunk at a time. No line is ever
-    paired with every term. The per-term cut is a ranking filter, which
+    letters ignore case. Blank terms match nothing.
+
+    Ids and names repeat on many lines, so terms are matched against their
+    distinct values, as literal patterns of which one projection holds
+    ``inline_terms``. The lines then look up the terms of their values. No line is
+    ever paired with every term. The per-term cut is a ranking filter, which
     Spark runs as a partial top-k in every task before the shuffle, so a term
     matching a large share of the store moves at most ``limit`` rows per task.
     """
-    pats = _term_patterns(terms)
-    folded = sales.select(
-        *SALES_COLUMNS, *[ascii_lower(F.col(c)).alias(f"_f_{c}") for c in SEARCH_COLUMNS]
-    )
-    matches = None
-    chunk: list[tuple[int, str]] = []
-    for r in pats.toLocalIterator():
-        chunk.append((r["term_id"], r["_pattern"]))
-        if len(chunk) == inline_terms:
-            part = _matches_inline(folded, chunk)
-            matches = part if matches is None else matches.unionByName(part)
-            chunk = []
-    if chunk or matches is None:
-        part = _matches_inline(folded, chunk)
-        matches = part if matches is None else matches.unionByName(part)
+    patterns = [(r["term_id"], r["_pattern"]) for r in _term_patterns(terms).collect()]  # they become part of the plan
+    lines = sales.select(*SALES_COLUMNS)
+    none = F.array().cast("array<bigint>")
+    for column in SEARCH_COLUMNS if patterns else ():
+        lines = lines.join(_matching_values(sales, column, patterns, inline_terms), column, "left")
+    found = [F.coalesce(f"_{column}", none) for column in SEARCH_COLUMNS] if patterns else [none]
+    matches = lines.select(*SALES_COLUMNS, F.explode(F.array_distinct(F.concat(*found))).alias("term_id"))
     per_term = Window.partitionBy("term_id").orderBy(*newest_first())
     return (
         matches.withColumn("position", F.row_number().over(per_term).cast("int"))
