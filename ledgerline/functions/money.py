@@ -16,9 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Four decimals hold every price and fractional quantity the store accepts.
-MONEY = T.DecimalType(18, 4)
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

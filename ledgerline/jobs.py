@@ -301,7 +301,10 @@ def product_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def executive_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.executive_report(_default_slice(spark, folder)[1])["figures"]
+    """The report's figures; its two tables are written beside each other as CSV."""
+    report = reports.executive_report(_default_slice(spark, folder)[1])
+    reports.write_tables(report, run_dir(spark, "executive-report"))
+    return report["figures"]
 
 
 def export_report(spark: SparkSession, folder: str) -> DataFrame:

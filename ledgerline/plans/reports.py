@@ -174,6 +174,12 @@ def executive_report(s: DataFrame, k: int = 10) -> dict[str, DataFrame]:
     return {"figures": figures, "top_products": top, "categories": ranked}
 
 
+def write_tables(report: dict[str, DataFrame], folder: str) -> None:
+    """Write the executive report's top products and ranked categories as CSV under ``folder``."""
+    for name in ("top_products", "categories"):
+        write_csv(report[name].orderBy("rank").coalesce(1), f"{folder}/{name}")
+
+
 # Names of the four export datasets, in the order they are written.
 EXPORT_DATASETS = ("Summary", "Sales Data", "Category Analysis", "Geography Analysis")
 

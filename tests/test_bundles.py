@@ -71,3 +71,11 @@ def test_records_are_json_per_row(sales):
     assert {r.section for r in rows} == {"total_products", "top_products", "category_summary", "geography"}
     top = [json.loads(r.record) for r in rows if r.section == "top_products"]
     assert sorted(t["rank"] for t in top) == list(range(1, len(top) + 1))
+
+
+def test_executive_tables_are_written(spark, sales, scratch):
+    s = slice_sales(sales)
+    reports.write_tables(reports.executive_report(s), scratch)
+    top = spark.read.options(header=True, quote='"', escape='"').csv(f"{scratch}/top_products").collect()
+    assert [r["product_name"] for r in top] == [r["product_name"] for r in products.top_products(s).orderBy("rank").collect()]
+    assert spark.read.option("header", True).csv(f"{scratch}/categories").count() == products.category_ranking(s).count()
