@@ -1,23 +1,24 @@
 """Answer every logged dashboard request at once.
 
 A naive answer runs one slice per request, i.e. one scan of the store per
-request. Here all requests are answered in one pass:
-
-1. Requests are reduced to distinct slice specs (range, category, country,
-   brand); invalid range names get no spec.
-2. Each spec's filter key has a *mask* saying which dimensions it filters.
-   Anchors (latest date per filter key) come from a per-(category, country,
-   product) max-date table, expanded once per mask in use and joined to
-   the keys.
-3. Store rows are expanded once per mask in use (each dimension either kept
-   or blanked), joined to the specs on (mask, key values) with the date
-   range as a join condition, and aggregated per spec: rows, revenue and
-   exact distinct orders and customers.
-
-Wildcard positions are blanked to '' and the mask is part of the key, so
-every join key is a non-null string. The unfiltered key matches every row;
-the spec table is broadcast when a count shows it small, otherwise the
-expanded rows are salted so that hot key is split across tasks.
+request. Here all requests are answered together:
+
+1. Requests are reduced to distinct filter keys. A key's *mask* says which
+   dimensions it filters; the others are blanked to '', so every join key is
+   a non-null string.
+2. Each key's anchor (the latest date it selects) comes from a table of latest
+   dates per (category, country, product). The anchor fixes the bounds of all
+   named ranges.
+3. Store rows that agree in dimensions, date, order and customer are merged,
+   copied once per mask in use and joined to the keys. One number then tells
+   all ranges that a copy falls in, a bit for each, so nothing is copied for a
+   range.
+4. Rows and revenue are summed per key and set of ranges. For distinct orders
+   and customers, the sets are united per (key, id) first. The unfiltered key
+   matches every row, but its ids spread over all tasks.
+
+The keys are broadcast if they are few; otherwise both sides are shuffled and
+adaptive execution splits the partition of the unfiltered key.
 """
 
 from __future__ import annotations
@@ -26,35 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_sum, ratio
-from ledgerline.operators.slicing import DATE_RANGES, FILTER_COLUMNS, NO_FILTER
+from ledgerline.operators.slicing import DATE_RANGES, FILTER_COLUMNS, NO_FILTER, in_range, range_bounds
 
 _PARAMS = tuple(FILTER_COLUMNS)  # category, country, brand
 _DIMS = tuple(FILTER_COLUMNS.values())  # category, country, product_name
+_KEY = ["_mask", *[f"_k{i}" for i in range(len(_DIMS))]]
 
-
-def _bounds(range_name: Column, anchor: Column) -> tuple[Column, Column]:
-    day = anchor.cast("date")
-    month = F.trunc(day, "month").cast("timestamp_ntz")
-    prev_month = F.add_months(F.trunc(day, "month"), -1).cast("timestamp_ntz")
-    year = F.trunc(day, "year").cast("timestamp_ntz")
-    prev_year = F.add_months(F.trunc(day, "year"), -12).cast("timestamp_ntz")
-    lower = (
-        F.when(range_name == "last_7_days", anchor - F.expr("INTERVAL 7 DAYS"))
-        .when(range_name == "last_30_days", anchor - F.expr("INTERVAL 30 DAYS"))
-        .when(range_name == "this_month", month)
-        .when(range_name == "last_month", prev_month)
-        .when(range_name == "this_year", year)
-        .when(range_name == "last_year", prev_year)
-    )
-    upper = F.when(range_name == "last_month", month).when(range_name == "last_year", year)
-    return lower, upper
-
-
-def _mask_of(values: list[Column]) -> Column:
-    m = F.lit(0)
-    for i, v in enumerate(values):
-        m = m + F.when(v.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-    return m
+# Up to this many filter keys (three names, an anchor and its bounds each) are broadcast.
+BROADCAST_KEYS = 100_000
 
 
 def _expand(df: DataFrame, masks: list[int], keep: list[str]) -> DataFrame:
@@ -71,75 +51,100 @@ def _expand(df: DataFrame, masks: list[int], keep: list[str]) -> DataFrame:
             else:
                 fields.append(F.lit("").alias(f"_k{i}"))
         variants.append(F.when(present, F.struct(*fields)))
-    return (
-        df.select(*keep, F.explode(F.filter(F.array(*variants), lambda v: v.isNotNull())).alias("_v"))
-        .select(*keep, "_v.*")
-    )
+    return df.select(*keep, F.inline(F.array(*variants))).where(F.col("_mask").isNotNull())
 
 
-def request_kpis(requests: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per request: validity and the headline numbers of its slice."""
+def _keyed_requests(requests: DataFrame) -> DataFrame:
+    """request_id, whether its range is known, the range's bit and the filter key."""
     range_name = F.coalesce(F.col("date_range"), F.lit("all_time"))
-    filters = {
-        p: F.when(F.col(p).isNull() | (F.col(p) == NO_FILTER), F.lit(None).cast("string")).otherwise(F.col(p))
-        for p in _PARAMS
-    }
-    reqs = requests.select(
+    filters = [F.when(F.col(p) != NO_FILTER, F.col(p)) for p in _PARAMS]
+    mask = sum((F.when(f.isNotNull(), 1 << i).otherwise(0) for i, f in enumerate(filters)), F.lit(0))
+    return requests.select(
         "request_id",
         range_name.isin(*DATE_RANGES).alias("valid"),
-        range_name.alias("_range"),
-        *[c.alias(f"_f{i}") for i, c in enumerate(filters.values())],
+        F.array_position(F.array(*map(F.lit, DATE_RANGES)), range_name).cast("int").alias("_range"),
+        mask.alias("_mask"),
+        *[F.coalesce(f, F.lit("")).alias(f"_k{i}") for i, f in enumerate(filters)],
     )
-    valid = reqs.where("valid")
-    specs = valid.select(
-        "_range",
-        _mask_of([F.col(f"_f{i}") for i in range(3)]).alias("_mask"),
-        *[F.coalesce(F.col(f"_f{i}"), F.lit("")).alias(f"_k{i}") for i in range(3)],
-    ).distinct()
-    key_cols = ["_mask", "_k0", "_k1", "_k2"]
-    # The masks in use: at most 2 ** 3 values.
-    masks = sorted(r["_mask"] for r in specs.select("_mask").distinct().collect())
+
+
+def _range_bits(anchored: DataFrame) -> tuple[DataFrame, Column]:
+    """``anchored`` with the bounds of every range, and the set of ranges that ``order_date`` falls in."""
+    bounds, bits = {}, F.lit(0)
+    for i, name in enumerate(DATE_RANGES):
+        limits = []
+        for side, bound in zip(("lower", "upper"), range_bounds(name, F.col("_anchor"))):
+            if bound is not None:
+                bounds[f"_{side}{i}"] = bound
+            limits.append(None if bound is None else F.col(f"_{side}{i}"))
+        bits = bits + F.when(in_range(F.col("order_date"), *limits), 1 << i).otherwise(0)
+    return anchored.select(*_KEY, *[b.alias(n) for n, b in bounds.items()]), bits
+
+
+def request_kpis(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per request: validity and the headline numbers of its slice."""
+    reqs = _keyed_requests(requests)
+    keys = reqs.where("valid").select(*_KEY).distinct()
+    # At most 2 ** 3 rows.
+    in_use = {r["_mask"]: r["count"] for r in keys.groupBy("_mask").count().collect()}
+    masks = sorted(in_use)
 
     dated = sales.where(F.col("order_date").isNotNull())
     latest = dated.groupBy(*_DIMS).agg(F.max("order_date").alias("_latest"))
-    anchors = (
+    anchored = (
         _expand(latest, masks, ["_latest"])
-        .join(specs.select(*key_cols).distinct(), key_cols, "left_semi")
-        .groupBy(*key_cols)
+        .join(keys, _KEY, "left_semi")
+        .groupBy(*_KEY)
         .agg(F.max("_latest").alias("_anchor"))
     )
-    lower, upper = _bounds(F.col("_range"), F.col("_anchor"))
-    bounded = specs.join(anchors, key_cols, "inner").select(
-        *key_cols, "_range", lower.alias("_lo"), upper.alias("_hi")
+    bounded, bits = _range_bits(anchored)
+    if sum(in_use.values()) <= BROADCAST_KEYS:
+        bounded = F.broadcast(bounded)
+    lines = dated.groupBy(*_DIMS, "order_date", "order_id", "customer_name").agg(
+        F.count(F.lit(1)).alias("rows"), exact_sum("total_price").alias("total_revenue")
+    )
+    rows = (
+        _expand(lines, masks, ["order_date", "order_id", "customer_name", "rows", "total_revenue"])
+        .join(bounded, _KEY)
+        .select(*_KEY, bits.alias("_ranges"), "order_id", "customer_name", "rows", "total_revenue")
     )
 
-    rows = _expand(dated.select(*_DIMS, "order_date", "order_id", "customer_name", "total_price"), masks,
-                   ["order_date", "order_id", "customer_name", "total_price"])
-    joined = rows.join(bounded, key_cols)
-    in_range = (F.col("_lo").isNull() | (F.col("order_date") >= F.col("_lo"))) & (
-        F.col("_hi").isNull() | (F.col("order_date") < F.col("_hi"))
+    sums = rows.groupBy(*_KEY, "_ranges").agg(
+        F.sum("rows").alias("rows"), exact_sum("total_revenue").alias("total_revenue")
+    )
+    ids = F.array(
+        F.struct(F.lit(True).alias("_is_order"), F.col("order_id").alias("_id")),
+        F.struct(F.lit(False).alias("_is_order"), F.col("customer_name").alias("_id")),
     )
-    per_spec = (
-        joined.where(in_range)
-        .groupBy(*key_cols, "_range")
+    distinct = (
+        rows.select(*_KEY, "_ranges", F.inline(ids))
+        .where(F.col("_id").isNotNull())
+        .groupBy(*_KEY, "_is_order", "_id")
+        .agg(F.bit_or("_ranges").alias("_ranges"))
+        .groupBy(*_KEY, "_ranges")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            exact_sum("total_price").alias("total_revenue"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_name").alias("total_customers"),
+            F.count_if("_is_order").alias("total_orders"),
+            F.count_if(~F.col("_is_order")).alias("total_customers"),
         )
     )
-    keyed = reqs.select(
-        "request_id",
-        "valid",
-        "_range",
-        _mask_of([F.col(f"_f{i}") for i in range(3)]).alias("_mask"),
-        *[F.coalesce(F.col(f"_f{i}"), F.lit("")).alias(f"_k{i}") for i in range(3)],
+    # One row per key and range in place of one per key and set of ranges.
+    members = F.array(*[F.when(F.col("_ranges").bitwiseAND(1 << i) != 0, i + 1) for i in range(len(DATE_RANGES))])
+    per_range = (
+        sums.unionByName(distinct, allowMissingColumns=True)
+        .withColumn("_range", F.explode(F.array_compact(members)))
+        .groupBy(*_KEY, "_range")
+        .agg(
+            F.sum("rows").alias("rows"),
+            exact_sum("total_revenue").alias("total_revenue"),
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("total_customers").alias("total_customers"),
+        )
     )
-    out = keyed.join(per_spec, [*key_cols, "_range"], "left")
+    out = reqs.join(per_range, [*_KEY, "_range"], "left")
 
-    def measure(c: str, zero) -> Column:
-        return F.when(F.col("valid"), F.coalesce(F.col(c), F.lit(zero)))
+    def measure(value: Column | str, zero) -> Column:
+        value = F.col(value) if isinstance(value, str) else value
+        return F.when(F.col("valid"), F.coalesce(value, F.lit(zero)))
 
     return out.select(
         "request_id",
@@ -148,9 +153,7 @@ def request_kpis(requests: DataFrame, sales: DataFrame) -> DataFrame:
         measure("total_revenue", 0.0).alias("total_revenue"),
         measure("total_orders", 0).cast("bigint").alias("total_orders"),
         measure("total_customers", 0).cast("bigint").alias("total_customers"),
-        F.when(
-            F.col("valid"), F.coalesce(ratio("total_revenue", "total_orders"), F.lit(0.0))
-        ).alias("avg_order_value"),
+        measure(ratio("total_revenue", "total_orders"), 0.0).alias("avg_order_value"),
     )
 
 
