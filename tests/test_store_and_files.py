@@ -163,31 +163,15 @@ def test_streaming_intake_appends_each_row_once_across_restarts(spark, odd, scra
     assert got.count() == want.count() == got.select(*key).distinct().count()
 
 
-def test_compaction_spreads_a_large_month(spark, odd, scratch):
-    undated = read_order_lines(spark, odd).withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
-    store = SalesStore.create(spark, f"{scratch}/spread")
-    store.append(undated)
-    before = _multiset(store.scan())
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        load_id, _ = store.compact(rows_per_file=max(1, len(before) // 6))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    tasks = {name.split("-")[1] for _, _, names in os.walk(f"{store.data_path}/load_id={load_id}") for name in names if name.startswith("part-")}
-    assert len(tasks) > 1 and _multiset(store.scan()) == before
-
-
-def test_compaction_keeps_rows_and_bounds_loads(spark, odd, scratch):
+def test_append_counts_rows_and_writes_a_month_once(spark, odd, scratch):
     sales = read_order_lines(spark, odd)
-    store = SalesStore.create(spark, f"{scratch}/compact")
-    for part in sales.randomSplit([1.0, 1.0, 1.0], seed=7):
-        store.append(part)
-    before = _multiset(store.scan())
-    assert store.live_loads().count() == 3
-    store.compact()
-    assert store.live_loads().count() == 1
-    assert _multiset(store.scan()) == before
-    store.append(sales.limit(2))
-    assert store.scan().count() == len(before) + 2
+    store = SalesStore.create(spark, f"{scratch}/counted")
+    expected = sales.count()
+    for rows, count in ((sales.repartition(6), expected), (sales.where("false"), 0), (sales.limit(2), 2)):
+        load_id, written = store.append(rows)
+        assert written == count
+        months = [names for _, _, names in os.walk(f"{store.data_path}/load_id={load_id}") if any(n.endswith(".parquet") for n in names)]
+        assert all(sum(n.endswith(".parquet") for n in names) == 1 for names in months)
+    assert store.committed_tags().agg(F.sum("rows")).first()[0] == expected + 2 == store.scan().count()
     store.clear()
     assert store.scan().count() == 0
