@@ -18,9 +18,12 @@ from ledgerline.operators import (
     browse,
     cohorts,
     customers,
+    drivers,
     forecast,
     intake,
+    learned_forecast,
     metrics,
+    name_typos,
     products,
     slicing,
 )
@@ -287,6 +290,14 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_retention(_default_slice(spark, folder)[1])
 
 
+def customer_name_typos(spark: SparkSession, folder: str) -> DataFrame:
+    return name_typos.customer_name_typos(_default_slice(spark, folder)[1])
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.revenue_change_drivers(_default_slice(spark, folder)[1])
+
+
 def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return reports.as_records(reports.dashboard(_default_slice(spark, folder)[1]))
 
@@ -323,7 +334,7 @@ def snapshot_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.learned_revenue_forecast(_default_slice(spark, folder)[1])
+    return learned_forecast.learned_revenue_forecast(_default_slice(spark, folder)[1])
 
 
 def _running(spark: SparkSession, folder: str, build, purpose: str) -> DataFrame:

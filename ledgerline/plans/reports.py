@@ -218,54 +218,6 @@ def export_report(s: DataFrame, folder: str) -> DataFrame:
     return spark.createDataFrame(written, "dataset string, rows bigint")
 
 
-def learned_revenue_forecast(s: DataFrame, dimensions: tuple[str, ...] = ("country", "category")) -> DataFrame:
-    """Next month's revenue per slice from a least-squares trend over past months.
-
-    Slices are the whole selection ('all') and each value of each dimension.
-    For every slice a line revenue = a + b * t is fitted to its monthly
-    revenue (t counts calendar months, gaps included) from the closed-form
-    sums, one grouped aggregate for all slices; the prediction is the line
-    at the month after the slice's last month with sales. A single month
-    predicts itself.
-    """
-    t = (F.year("order_date") - 2000) * 12 + F.month("order_date") - 1
-    base = s.select(t.alias("t"), "total_price", *dimensions)
-    monthly = base.groupBy("t").agg(exact_sum("total_price").alias("y")).select(
-        F.lit("all").alias("dimension"), F.lit("all").alias("value"), "t", "y"
-    )
-    for d in dimensions:
-        part = (
-            base.where(F.col(d).isNotNull())
-            .groupBy(d, "t")
-            .agg(exact_sum("total_price").alias("y"))
-            .select(F.lit(d).alias("dimension"), F.col(d).alias("value"), "t", "y")
-        )
-        monthly = monthly.unionByName(part)
-    fit = monthly.groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).cast("bigint").alias("months"),
-        F.sum("t").cast("double").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).cast("double").alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.max("t").alias("t_last"),
-    )
-    n = F.col("months").cast("double")
-    den = n * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(den != 0, (n * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("st")) / n
-    t_next = F.col("t_last") + 1
-    next_month = F.format_string("%04d-%02d", (t_next / 12).cast("int") + 2000, t_next % 12 + 1)
-    return fit.select(
-        "dimension",
-        "value",
-        "months",
-        slope.alias("slope"),
-        intercept.alias("intercept"),
-        next_month.alias("next_month"),
-        (intercept + slope * t_next.cast("double")).alias("predicted_revenue"),
-    )
-
-
 EXECUTIVE_REPORT_SQL = """
 WITH s AS (SELECT * FROM order_lines WHERE order_date IS NOT NULL),
 k AS (SELECT sum(CAST(total_price AS DECIMAL(18,4)))::DOUBLE AS total_revenue,

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import approximate, browse, products
+from ledgerline.operators import approximate, browse, learned_forecast, products
 from ledgerline.operators.slicing import slice_sales
-from ledgerline.plans import reports
 from ledgerline.sources.tables import read_order_lines, read_table
 
 
@@ -80,28 +80,30 @@ def test_approx_top_products_are_the_top(sales):
         assert r.est_revenue == pytest.approx(true[(r.product_name, r.category)], rel=0.01)
 
 
-def test_learned_forecast_matches_least_squares(sales):
+def test_learned_forecast_beats_repeating_the_last_month(sales):
     s = slice_sales(sales)
-    got = {(r.dimension, r.value): r for r in reports.learned_revenue_forecast(s).collect()}
-    months = defaultdict(lambda: defaultdict(float))
-    for r in s.select("order_date", "total_price", "country", "category").collect():
-        t = (r.order_date.year - 2000) * 12 + r.order_date.month - 1
-        months[("all", "all")][t] += r.total_price
-        for d in ("country", "category"):
-            if r[d] is not None:
-                months[(d, r[d])][t] += r.total_price
-    assert set(got) == set(months)
-    for key, series in months.items():
-        ts = np.array(sorted(series), dtype=float)
-        ys = np.array([series[t] for t in sorted(series)])
-        nxt = ts.max() + 1
-        if len(ts) > 1:
-            slope, intercept = np.polyfit(ts, ys, 1)
-            want = intercept + slope * nxt
-        else:
-            want = ys[0]
-        assert got[key].predicted_revenue == pytest.approx(want, rel=1e-6, abs=1e-3)
-        assert got[key].months == len(ts)
+    got = {(r.dimension, r.value): r for r in learned_forecast.learned_revenue_forecast(s).collect()}
+    latest = s.agg(F.max("order_date")).first()[0]
+    months = defaultdict(set)
+    for r in s.select("order_date", "country", "category").collect():
+        for key in (("all", "all"), ("country", r.country), ("category", r.category)):
+            if key[1] is not None:
+                months[key].add((r.order_date.year, r.order_date.month))
+    assert {key: r.months for key, r in got.items()} == {key: len(m) for key, m in months.items()}
+    year, month = divmod(latest.year * 12 + latest.month, 12)
+    assert {r.next_month for r in got.values()} == {f"{year:04d}-{month + 1:02d}"}
+    tested = [r for r in got.values() if r.repeat_error]
+    if len(tested) >= 5:
+        assert np.mean([r.forecast_error / r.repeat_error for r in tested]) < 0.95
+
+
+def test_learned_forecast_of_few_months(spark):
+    lines = "order_date timestamp_ntz, total_price double, country string, category string"
+    rows = [(datetime(1999, 12, 3), 40.0, "Peru", None), (datetime(1999, 12, 9), 20.0, None, None)]
+    got = learned_forecast.learned_revenue_forecast(spark.createDataFrame(rows, lines)).collect()
+    assert {(r.value, r.months, r.next_month, round(r.predicted_revenue, 6), r.forecast_error) for r in got} == {
+        ("all", 1, "2000-01", 60.0, None), ("Peru", 1, "2000-01", 40.0, None)}
+    assert learned_forecast.learned_revenue_forecast(spark.createDataFrame([], lines)).count() == 0
 
 
 def _like_contains(text, q):
