@@ -175,3 +175,24 @@ def test_append_counts_rows_and_writes_a_month_once(spark, odd, scratch):
     assert store.committed_tags().agg(F.sum("rows")).first()[0] == expected + 2 == store.scan().count()
     store.clear()
     assert store.scan().count() == 0
+
+
+def test_long_queue_of_uploads_takes_few_loads(spark, odd, scratch):
+    from ledgerline.operators import intake
+    from ledgerline.plans.intake import IncrementalIntake
+    from ledgerline.sources.tables import read_table
+
+    header = ["order_id", "order_date", "customer_name", "product_name", "quantity", "unit_price", "total_price"]
+    landed = [(i, f"{i}.csv", 100, datetime(2024, 1, 1, i % 7), "ana", header) for i in range(40)]
+    files = spark.createDataFrame(landed, "file_id long, file_name string, size_bytes long, uploaded_at timestamp_ntz, uploaded_by string, header array<string>")
+    cells = [(i, 1, [f"SO-{i}", "2024-01-02", "Ana", "Lamp", "1", "2.5", "2.5"]) for i in range(40)]
+    rows = spark.createDataFrame(cells, "file_id long, row_no long, cells array<string>")
+    aliases = read_table(spark, odd, "header_aliases")
+    store = SalesStore.create(spark, f"{scratch}/queue")
+    job = IncrementalIntake(store, f"{scratch}/queue-state")
+    assert job.run(files, rows, aliases, batch_files=1, max_batches=2).count() == 3
+    first = [r.file_id for r in files.orderBy("uploaded_at", "file_id").limit(3).collect()]
+    assert sorted(r.file_id for r in job.finished().collect()) == sorted(first)
+    assert job.run(files, rows, aliases, batch_files=1).count() == 40
+    assert _multiset(store.scan()) == _multiset(intake.clean_upload_rows(files, rows, aliases))
+    assert store.committed_tags().count() == 2 + 6
