@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import ascii_lower, contains_pattern, strip_blank
 from ledgerline.operators.ranking import ordered_index
 from ledgerline.schema import SALES_COLUMNS
+from ledgerline.session import materialize
 
 PAGE_SIZE = 50
 SEARCH_LIMIT = 50
@@ -22,6 +23,8 @@ SEARCH_LIMIT = 50
 SEARCH_COLUMNS: tuple[str, ...] = ("order_id", "customer_name", "product_name")
 # Terms that one projection tests as literal patterns.
 INLINE_TERMS = 500
+# The newest lines, about so many, are searched first.
+NEWEST_LINES = 100_000
 
 
 def newest_first() -> list[Column]:
@@ -76,11 +79,36 @@ def _matching_values(sales: DataFrame, column: str, patterns: list[tuple[int, st
     return found.groupBy(column).agg(F.flatten(F.collect_list("_ids")).alias(f"_{column}")).where(F.size(f"_{column}") > 0)
 
 
+def _matches(lines: DataFrame, patterns: list[tuple[int, str]], limit: int, inline_terms: int) -> DataFrame:
+    """Up to ``limit`` lines per pattern, newest first, with their positions."""
+    none = F.array().cast("array<bigint>")
+    for column in SEARCH_COLUMNS if patterns else ():
+        lines = lines.join(_matching_values(lines, column, patterns, inline_terms), column, "left")
+    found = [F.coalesce(f"_{column}", none) for column in SEARCH_COLUMNS] if patterns else [none]
+    matches = lines.select(*SALES_COLUMNS, F.explode(F.array_distinct(F.concat(*found))).alias("term_id"))
+    per_term = Window.partitionBy("term_id").orderBy(*newest_first())
+    return (
+        matches.withColumn("position", F.row_number().over(per_term).cast("int"))
+        .where(F.col("position") <= limit)
+        .select("term_id", "position", *SALES_COLUMNS)
+    )
+
+
+def _newest_days(sales: DataFrame, lines: int) -> DataFrame:
+    """The lines of the latest days that have ``lines`` lines together, or all dated ones."""
+    day = F.col("order_date").cast("date")
+    per_day = sales.where(F.col("order_date").isNotNull()).groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    running = per_day.withColumn("later", F.sum("n").over(Window.orderBy(F.desc("day"))) - F.col("n"))
+    first = running.where(F.col("later") < lines).agg(F.min("day").alias("day")).first()["day"]
+    return sales.where(F.col("order_date") >= F.lit(first).cast("timestamp_ntz"))
+
+
 def search_sales(
     sales: DataFrame,
     terms: DataFrame,
     limit: int = SEARCH_LIMIT,
     inline_terms: int = INLINE_TERMS,
+    newest_lines: int = NEWEST_LINES,
 ) -> DataFrame:
     """Up to ``limit`` lines per search term whose id, customer or product contains it.
 
@@ -90,23 +118,20 @@ def search_sales(
     Ids and names repeat on many lines, so terms are matched against their
     distinct values, as literal patterns of which one projection holds
     ``inline_terms``. The lines then look up the terms of their values. No line is
-    ever paired with every term. The per-term cut is a ranking filter, which
-    Spark runs as a partial top-k in every task before the shuffle, so a term
-    matching a large share of the store moves at most ``limit`` rows per task.
+    ever paired with every term.
+
+    The newest days, with about ``newest_lines`` lines, are searched first. Terms
+    that find ``limit`` lines there are answered, since older lines come after
+    those. Only the other terms, which match few lines, are looked for in the
+    whole store, so the lines to be ranked don't grow with the common terms.
     """
     patterns = [(r["term_id"], r["_pattern"]) for r in _term_patterns(terms).collect()]  # they become part of the plan
     lines = sales.select(*SALES_COLUMNS)
-    none = F.array().cast("array<bigint>")
-    for column in SEARCH_COLUMNS if patterns else ():
-        lines = lines.join(_matching_values(sales, column, patterns, inline_terms), column, "left")
-    found = [F.coalesce(f"_{column}", none) for column in SEARCH_COLUMNS] if patterns else [none]
-    matches = lines.select(*SALES_COLUMNS, F.explode(F.array_distinct(F.concat(*found))).alias("term_id"))
-    per_term = Window.partitionBy("term_id").orderBy(*newest_first())
-    return (
-        matches.withColumn("position", F.row_number().over(per_term).cast("int"))
-        .where(F.col("position") <= limit)
-        .select("term_id", "position", *SALES_COLUMNS)
-    )
+    newest = materialize(_matches(_newest_days(lines, newest_lines), patterns, limit, inline_terms))
+    answered = {r["term_id"] for r in newest.where(F.col("position") == limit).select("term_id").collect()}
+    rest = [(term_id, pattern) for term_id, pattern in patterns if term_id not in answered]
+    full = newest.join(newest.where(F.col("position") == limit).select("term_id"), "term_id", "left_semi")
+    return full.unionByName(_matches(lines, rest, limit, inline_terms))
 
 
 # Picker dimensions and the column each lists.

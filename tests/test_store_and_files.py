@@ -196,3 +196,16 @@ def test_long_queue_of_uploads_takes_few_loads(spark, odd, scratch):
     assert job.run(files, rows, aliases, batch_files=1).count() == 40
     assert _multiset(store.scan()) == _multiset(intake.clean_upload_rows(files, rows, aliases))
     assert store.committed_tags().count() == 2 + 6
+
+
+@pytest.mark.parametrize("newest_lines", [1, 100])
+def test_search_gives_the_same_lines_however_many_are_searched_first(spark, newest_lines):
+    from ledgerline.operators.browse import search_sales
+
+    lines = [(f"SO-{i}", None if i % 9 == 0 else datetime(2024, 1, 1 + i % 20), "Ana" if i % 50 else "Rare", "Lamp", None, 1.0, 1.0, 1.0, None, None) for i in range(300)]
+    sales = spark.createDataFrame(lines, SALES_SCHEMA)
+    terms = spark.createDataFrame([(1, "%"), (2, "rare"), (3, "so-29"), (4, " "), (5, "lamp")], "term_id long, q string")
+    found = sorted((r.term_id, r.position, r.order_id) for r in search_sales(sales, terms, limit=5, newest_lines=newest_lines).collect())
+    order = sorted(lines, key=lambda r: (r[1] is None, -r[1].day if r[1] else 0, r[0]))
+    hits = {1: order, 2: [r for r in order if r[2] == "Rare"], 3: [r for r in order if "SO-29" in r[0]], 5: order}
+    assert found == [(t, i + 1, r[0]) for t, rows in hits.items() for i, r in enumerate(rows[:5])]
