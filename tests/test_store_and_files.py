@@ -198,6 +198,15 @@ def test_long_queue_of_uploads_takes_few_loads(spark, odd, scratch):
     assert store.committed_tags().count() == 2 + 6
 
 
+def test_csv_files_have_a_bounded_number_of_rows(spark, odd, scratch):
+    from ledgerline.sources.csv_files import read_sales_csv, write_csv
+
+    sales = read_order_lines(spark, odd).limit(10).coalesce(1)
+    write_csv(sales, f"{scratch}/bounded", rows_per_file=4)
+    assert sum(n.endswith(".csv") for n in os.listdir(f"{scratch}/bounded")) == 3
+    assert read_sales_csv(spark, f"{scratch}/bounded").count() == 10
+
+
 @pytest.mark.parametrize("newest_lines", [1, 100])
 def test_search_gives_the_same_lines_however_many_are_searched_first(spark, newest_lines):
     from ledgerline.operators.browse import search_sales
