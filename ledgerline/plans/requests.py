@@ -9,8 +9,8 @@ request. Here all requests are answered together:
 2. Each key's anchor (the latest date it selects) comes from a table of latest
    dates per (category, country, product). The anchor fixes the bounds of all
    named ranges.
-3. Store rows that agree in dimensions, date, order and customer are merged,
-   copied once per mask in use and joined to the keys. One number then tells
+3. Store rows are copied once per mask in use and joined to the keys as they are
+   read; only their sums and distinct ids are shuffled. One number then tells
    all ranges that a copy falls in, a bit for each, so nothing is copied for a
    range.
 4. Rows and revenue are summed per key and set of ranges. For distinct orders
@@ -100,17 +100,14 @@ def request_kpis(requests: DataFrame, sales: DataFrame) -> DataFrame:
     bounded, bits = _range_bits(anchored)
     if sum(in_use.values()) <= BROADCAST_KEYS:
         bounded = F.broadcast(bounded)
-    lines = dated.groupBy(*_DIMS, "order_date", "order_id", "customer_name").agg(
-        F.count(F.lit(1)).alias("rows"), exact_sum("total_price").alias("total_revenue")
-    )
     rows = (
-        _expand(lines, masks, ["order_date", "order_id", "customer_name", "rows", "total_revenue"])
+        _expand(dated, masks, ["order_date", "order_id", "customer_name", "total_price"])
         .join(bounded, _KEY)
-        .select(*_KEY, bits.alias("_ranges"), "order_id", "customer_name", "rows", "total_revenue")
+        .select(*_KEY, bits.alias("_ranges"), "order_id", "customer_name", "total_price")
     )
 
     sums = rows.groupBy(*_KEY, "_ranges").agg(
-        F.sum("rows").alias("rows"), exact_sum("total_revenue").alias("total_revenue")
+        F.count(F.lit(1)).alias("rows"), exact_sum("total_price").alias("total_revenue")
     )
     ids = F.array(
         F.struct(F.lit(True).alias("_is_order"), F.col("order_id").alias("_id")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,10 @@ def test_no_cross_joins(spark, small, name):
 
     plan = _plan(getattr(jobs, name)(spark, small))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_request_kpis_shuffles_no_single_lines(spark, small):
+    from ledgerline import jobs
+
+    # Only sums and distinct ids per filter key are dealt anew, never lines by their date.
+    assert not re.search(r"hashpartitioning\([^)]*order_date", _plan(jobs.request_kpis(spark, small)))
