@@ -18,7 +18,7 @@ from ledgerline.llm import jobs, personal_data, toxicity
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.sentence_pieces import encode_texts
-from ledgerline.session import materialize, run_dir
+from ledgerline.session import bound_batches, materialize, run_dir
 
 #: Column that tells apart different texts under one id.
 ROW_KEY = "_row_key"
@@ -82,7 +82,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
     folder = run_dir(spark, "corpus-pipeline")
-    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
+    docs = bound_batches(spark).read.parquet(os.path.join(sf_dir, "documents.parquet"))
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

@@ -20,13 +20,14 @@ from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.repeated_passages import remove_repeated
 from ledgerline.llm.sentence_pieces import encode_texts
 from ledgerline.llm.web_archives import archive_pages
+from ledgerline.session import bound_batches
 
 #: Files of public tokenizers that the jobs use.
 PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return bound_batches(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

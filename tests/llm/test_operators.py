@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -256,6 +257,13 @@ def test_token_files_keep_every_id_in_order(spark, no_rows):
     assert token_files.read_token_files(spark, token_files.token_files(no_rows, name, 1)).count() == 0
 
 
+def test_texts_reach_python_in_small_batches(spark, small):
+    jobs.quality_verdicts(spark, small)
+    rows = spark.range(0, 6_000, numPartitions=1).selectExpr("repeat('word ', 1000) as text")
+    sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size bigint")
+    assert max(r["size"] for r in sizes.collect()) < 4 << 20
+
+
 def test_unigram_counts_equal_the_library(odd_rows, no_rows):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
