@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ from ledgerline.llm.word_ids import WordIds, spans
 from ledgerline.llm.words import text_slices
 from ledgerline.session import run_dir
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 BLOCK = 1024
 
 #: Longest code in bits, unless more ids occur than such codes can tell apart.
@@ -42,14 +46,40 @@ LONGEST = 16
 _LAST_MARK = re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \n])")
 
 
+#: Words of these letters alone can go straight to a tokenizer's model.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model is given for each letter, for str.translate.
+
+    Empty if the tokenizer may cut a run of letters, or changes a letter by its neighbours.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or any(_LETTERS.search(t.content) and t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    read = lambda text: [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+    letters = [c for c in map(chr, range(256)) if _LETTERS.fullmatch(c)]
+    forms = {ord(c): "".join(read(c)) for c in letters}
+    runs = ("".join(letters), "".join(reversed(letters)))
+    return forms if all(read(run) == [run.translate(forms)] for run in runs) else {}
+
+
 @lru_cache(maxsize=1)
 def _words(tokenizer: str) -> WordIds:
     """Ids of words, kept by each Python worker across tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks are parallel already
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(tokenizer).encode_batch_fast
-    return WordIds(lambda new: [e.ids for e in encode([w.decode(errors="replace") for w in new], add_special_tokens=False)])
+    library = Tokenizer.from_str(tokenizer)
+    forms, model = letter_forms(library), library.model
+
+    def encode(new: list[bytes]) -> list[list[int]]:
+        words = [w.decode(errors="replace") for w in new]
+        found = [[t.id for t in model.tokenize(w.translate(forms))] if forms and _LETTERS.fullmatch(w) else None for w in words]
+        others = iter(library.encode_batch_fast([w for w, ids in zip(words, found, strict=True) if ids is None], add_special_tokens=False))
+        return [next(others).ids if ids is None else ids for ids in found]
+
+    return WordIds(encode)
 
 
 def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:

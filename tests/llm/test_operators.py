@@ -257,6 +257,17 @@ def test_token_files_keep_every_id_in_order(spark, no_rows):
     assert token_files.read_token_files(spark, token_files.token_files(no_rows, name, 1)).count() == 0
 
 
+def test_words_of_letters_get_the_librarys_ids_from_its_model():
+    from tokenizers import Tokenizer
+
+    name = jobs.tokenizer_file(jobs.WORD_TOKENIZER).decode()
+    library, rng = Tokenizer.from_str(name), random.Random(5)
+    assert token_files.letter_forms(library)
+    letters = "eeeaainrstTHEéÉßÿÀøμσΣİıŉ'1.,$<|>"
+    words = list({"".join(rng.choice(letters) for _ in range(rng.randrange(1, 9))) for _ in range(5_000)} | {"<|endoftext|>", "Straße", "naïve"})
+    assert token_files._words(name).encode([w.encode() for w in words]) == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+
+
 def test_texts_reach_python_in_small_batches(spark, small):
     jobs.quality_verdicts(spark, small)
     rows = spark.range(0, 6_000, numPartitions=1).selectExpr("repeat('word ', 1000) as text")
