@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from ledgerline.llm.word_ids import WordIds
+from ledgerline.llm.word_ids import WordIds, piece_keys
 from ledgerline.llm.words import text_slices
 
 BLANK = "▁"
@@ -153,7 +153,7 @@ class PieceCodec:
             own = self.cut(self.library.normalize(text)) if text else []
             pieces += own
             counts.append(len(own))
-        ids, size = self.known.of(pieces)
+        ids, size = self.known.of(piece_keys(pieces), lambda new: [pieces[k] for k in new])
         ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum(counts)]
         return np.split(ids, ends[:-1])
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from ledgerline.llm.word_ids import WordIds
+from ledgerline.llm.word_ids import WordIds, piece_keys
 from ledgerline.llm.words import text_slices
 
 BLANK = "▁"
@@ -74,7 +74,8 @@ class TokenCounter:
                 own = text.replace(BLANK, " ").removeprefix(" ").split(" ")
                 words += own
                 owner += [k] * len(own)
-        return np.bincount(owner, self.known.of(words)[0], len(texts)).astype(np.int64) if words else np.zeros(len(texts), np.int64)
+        found, _ = self.known.of(piece_keys(words), lambda new: [words[k] for k in new])
+        return np.bincount(owner, found, len(texts)).astype(np.int64) if words else np.zeros(len(texts), np.int64)
 
 
 @lru_cache(maxsize=1)

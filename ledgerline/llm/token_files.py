@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.huffman import Code, code_lengths
 from ledgerline.llm.word_ids import WordIds, spans
-from ledgerline.llm.words import text_slices
+from ledgerline.llm.words import Words, byte_table, text_slices
 from ledgerline.session import run_dir
 
 if TYPE_CHECKING:
@@ -42,8 +42,23 @@ BLOCK = 1024
 LONGEST = 16
 
 
-#: A full stop or comma that ends a word is a token of its own, so the word is looked up without it.
-_LAST_MARK = re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \n])")
+_MARK, _LETTER = byte_table(b".,"), byte_table(bytes([*range(65, 91), *range(97, 123)]))
+
+
+def pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each piece starts and ends in the words' data, and how many pieces each text has.
+
+    A piece is a word. A full stop or comma that ends a word after a letter is a
+    token of its own, so it is a piece and the word is looked up without it.
+    """
+    marked = _MARK[words.data[words.end - 1]] & (words.end - words.start > 1) & _LETTER[words.data[words.end - 2]]
+    bounds = np.concatenate([[0], np.cumsum(marked)])
+    at = np.arange(len(words)) + bounds[:-1]
+    start = np.zeros(len(words) + bounds[-1], np.int64)
+    end = np.zeros_like(start)
+    start[at], end[at] = words.start, words.end - marked
+    start[at[marked] + 1], end[at[marked] + 1] = words.end[marked] - 1, words.end[marked]
+    return start, end, np.diff(words.first + bounds[words.first])
 
 
 #: Words of these letters alone can go straight to a tokenizer's model.
@@ -89,12 +104,10 @@ def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         known = _words(tokenizer)
         for batch in batches:
             for at, texts in text_slices(batch):
-                words, counts = [], []
-                for text in texts:
-                    own = _LAST_MARK.sub(rb" \1", text).split()
-                    words += own
-                    counts.append(len(own))
-                ids, size = known.of(words)
+                words = Words(texts)
+                start, end, counts = pieces(words)
+                data = words.data.tobytes()
+                ids, size = known.of(words.prints_between(start, end), lambda new: [data[a:b] for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)])
                 ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum(counts)]
                 ids = np.insert(ids, ends, end_id).astype("<i4")
                 ends = 4 * np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])

@@ -1,13 +1,15 @@
 """Token ids of texts from the ids of their pieces, each piece worked out once.
 
 Tokenizers that never join text across certain bounds give the same ids for a
-text and for its pieces between these bounds in turn. Frequent pieces are kept
-by the Python worker, in bounded memory and across tasks.
+text and for its pieces between these bounds in turn. The Python worker keeps the
+ids of pieces, in bounded memory and across tasks, but not the pieces: these are
+told apart by 64-bit keys. Two different pieces get the same ids by chance about
+once in 10 trillion new pieces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 
 import numpy as np
 
@@ -18,42 +20,52 @@ def spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(start - total + size, size)
 
 
+def piece_keys(pieces: list) -> np.ndarray:
+    """A 64-bit key of each piece."""
+    return np.fromiter(map(hash, pieces), np.int64, len(pieces)).view(np.uint64)
+
+
 class WordIds:
-    """Ids of pieces by an encoding function for many new pieces at once."""
+    """Ids of pieces by an encoding function for many new pieces at once.
+
+    A piece has one slot, given by its key. A newer piece takes the slot over, so a
+    frequent piece that lost it is only encoded again.
+    """
 
-    #: Pieces kept at once, and the most ids kept for them.
-    MOST, MOST_IDS = 800_000, 8_000_000
+    #: Pieces kept at most (a power of two), and how many ids are kept before starting anew.
+    SLOTS, MOST_IDS = 1 << 21, 8_000_000
 
     def __init__(self, encode: Callable[[list], list]) -> None:
         self.encode = encode
         self._clear()
 
     def _clear(self) -> None:
-        self.number: dict[Hashable, int] = {}
-        self.start, self.size, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.int32), 0
-
-    def _learn(self, new: list) -> None:
-        found = self.encode(new)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        before, total = len(self.number), int(sizes.sum())
-        while before + len(new) > len(self.start):
-            self.start, self.size = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.size))
-        while self.used + total > len(self.ids):
+        self.key = ~np.arange(self.SLOTS, dtype=np.uint64)  # no key that belongs in the slot
+        self.start, self.size = np.zeros(self.SLOTS, np.int32), np.zeros(self.SLOTS, np.int32)
+        self.ids, self.used = np.zeros(4096, np.int32), 0
+
+    def _learn(self, keys: np.ndarray, pieces: list) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of these pieces, all different, start, and how many each has."""
+        found = self.encode(pieces)
+        size = np.fromiter(map(len, found), np.int32, len(found))
+        ends = self.used + np.cumsum(size, dtype=np.int64)
+        while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.start[before : before + len(new)] = self.used + np.cumsum(sizes) - sizes
-        self.size[before : before + len(new)] = sizes
-        self.ids[self.used : self.used + total] = [x for f in found for x in f]
-        self.used += total
-        self.number.update(zip(new, range(before, before + len(new)), strict=True))
-
-    def of(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in turn, and how many each piece has."""
-        new = set(pieces).difference(self.number)
-        if new:
-            if len(self.number) > self.MOST or self.used > self.MOST_IDS:
-                self._clear()
-                new = set(pieces)
-            self._learn(list(new))
-        which = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
-        size = self.size[which]
-        return self.ids[spans(self.start[which], size)], size
+        self.ids[self.used : ends[-1]] = [x for f in found for x in f]
+        self.used = int(ends[-1])
+        slot = keys & np.uint64(self.SLOTS - 1)
+        self.key[slot], self.start[slot], self.size[slot] = keys, ends - size, size
+        return ends - size, size
+
+    def of(self, keys: np.ndarray, pieces: Callable[[np.ndarray], list]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in turn, and how many each piece has; pieces gives those at some places, for new ones."""
+        if self.used > self.MOST_IDS:
+            self._clear()
+        slot = keys & np.uint64(self.SLOTS - 1)
+        start, size = self.start[slot], self.size[slot]
+        new = np.flatnonzero(self.key[slot] != keys)
+        if len(new):
+            fresh, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            starts, sizes = self._learn(fresh, pieces(new[first]))
+            start[new], size[new] = starts[which], sizes[which]
+        return self.ids[spans(start, size)], size

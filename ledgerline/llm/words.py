@@ -104,9 +104,13 @@ class Words:
         bytes of each word (longer than some words; mask those). after: so
         many bytes beyond its end as well.
         """
-        sums, down = self._sums(fold)
         end = self.end + after if first is None else np.minimum(self.start + first, len(self.data))
-        return mix((sums[end] - sums[self.start]) * down[self.start])
+        return self.prints_between(self.start, end, fold)
+
+    def prints_between(self, start: np.ndarray, end: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
+        """64-bit fingerprint of the bytes from each start to its end."""
+        sums, down = self._sums(fold)
+        return mix((sums[end] - sums[start]) * down[start])
 
     def _sums(self, fold: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         up, down = _BYTES.take(len(self.data) + 1)
