@@ -10,8 +10,8 @@ Exact copies (the same words) are merged first. Within a band, members are
 compared with the one that shares most bands with others, which is mostly the
 text that the others were copied from. Only where that leaves several groups,
 they are compared with 64 times as many members each turn. A text's parity
-sketch tells how many shingles two texts do not share at least: pairs that cannot
-be similar enough are left out before any text is read, and no others.
+sketch tells how many copies of shingles two texts do not share at least: pairs that
+cannot be similar enough are left out before any text is read, and no others.
 
 Results: a document is in one class with all that it is linked to, directly or
 through others; the class is named by its smallest id. Null and empty texts
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.key_filter import key_filter, may_contain
 from ledgerline.llm.shingles import multiset_similarity, shingle_counts
+from ledgerline.llm.word_ids import spans
 from ledgerline.llm.words import Words, mix, text_slices, window_fingerprints
 from ledgerline.session import materialize
 
@@ -94,6 +95,12 @@ def bag_min_hash(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_te
     return kept.reshape(n_texts, places)
 
 
+def each_copy(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Multisets as sets: (owner, element) of each copy of a shingle, the same element for the same copy in all texts."""
+    copy = spans(np.zeros(len(count), np.int64), count).astype(np.uint64)
+    return np.repeat(owner, count), mix(np.repeat(shingle, count) + copy * _STEP)
+
+
 def parity_sketch(owner: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray:
     """n_texts x SKETCH bit fields: each distinct shingle of a text flips one bit.
 
@@ -129,7 +136,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "same_1": pa.array(same[:, 0]),
                 "same_2": pa.array(same[:, 1]),
                 "marks": pa.ListArray.from_arrays(pa.array(np.arange(0, marks.size + 1, PLACES), pa.int32()), pa.array(marks.ravel())),
-                "sketch": pa.ListArray.from_arrays(pa.array(np.arange(0, len(texts) * SKETCH + 1, SKETCH), pa.int32()), pa.array(parity_sketch(owner, shingle, len(texts)).view(np.int64).ravel())),
+                "sketch": pa.ListArray.from_arrays(pa.array(np.arange(0, len(texts) * SKETCH + 1, SKETCH), pa.int32()), pa.array(parity_sketch(*each_copy(owner, shingle, count), len(texts)).view(np.int64).ravel())),
                 "n_words": pa.array(words.counts),
             })
 

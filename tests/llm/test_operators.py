@@ -20,7 +20,7 @@ from ledgerline.llm import jobs, licenses, personal_data, token_counts, token_fi
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import benchmark_matches
 from ledgerline.llm.huffman import Code, code_lengths
-from ledgerline.llm.near_duplicates import SKETCH, bag_min_hash, near_duplicates, parity_sketch
+from ledgerline.llm.near_duplicates import SKETCH, _signatures, bag_min_hash, near_duplicates, parity_sketch
 from ledgerline.llm.quality import LEVEL, compression_ok, judge_quality
 from ledgerline.llm.repeated_passages import remove_repeated
 from ledgerline.llm.sentence_pieces import PieceCodec, encode_texts
@@ -313,6 +313,17 @@ def test_sketches_never_overstate_the_difference():
             assert np.bitwise_count(bits[k] ^ bits[j]).sum() <= len(a ^ b)
 
 
+def test_sketches_count_the_copies_of_repeated_passages():
+    """Texts of one common passage and one of their own, repeated: too far apart by their copies, not by their distinct shingles."""
+    texts = [" ".join(words_of(40, 1) * 6 + words_of(20, k) * 6) for k in (2, 3)]
+    (signed,) = _signatures(iter([pa.record_batch({"doc_id": [1, 2], "text": texts})]))
+    one, other = (np.array(bits, np.int64) for bits in signed.column("sketch").to_pylist())
+    apart = np.bitwise_count((one ^ other).view(np.uint64)).sum()
+    shingles = [Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in map(str.split, texts)]
+    most = sum((shingles[0] | shingles[1]).values()) - sum((shingles[0] & shingles[1]).values())
+    assert sum(s.total() for s in shingles) / 9 < apart <= most  # at a similarity of 0.8, a ninth of all copies differs
+
+
 def test_near_duplicates_in_a_large_group(spark):
     """Copies with up to 14 changed words: many are alike, but not enough, so all members must be compared."""
     original, rng = words_of(200, 5), random.Random(5)
