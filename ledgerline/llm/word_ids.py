@@ -42,15 +42,17 @@ class WordIds:
     def _clear(self) -> None:
         self.key = ~np.arange(self.SLOTS, dtype=np.uint64)  # no key that belongs in the slot
         self.start, self.size = np.zeros(self.SLOTS, np.int32), np.zeros(self.SLOTS, np.int32)
-        self.ids, self.used = np.zeros(4096, np.int32), 0
+        self.ids, self.used = np.empty(0, np.int32), 0
 
     def _learn(self, keys: np.ndarray, pieces: list) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of these pieces, all different, start, and how many each has."""
         found = self.encode(pieces)
         size = np.fromiter(map(len, found), np.int32, len(found))
         ends = self.used + np.cumsum(size, dtype=np.int64)
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        if ends[-1] > len(self.ids):
+            known = self.ids[: self.used]
+            self.ids = np.empty(2 * int(ends[-1]), np.int32)  # takes memory only as far as it is filled
+            self.ids[: self.used] = known
         self.ids[self.used : ends[-1]] = [x for f in found for x in f]
         self.used = int(ends[-1])
         slot = keys & np.uint64(self.SLOTS - 1)
